@@ -110,3 +110,40 @@ def unmatched_item_counts(core: DataFrame) -> DataFrame:
     return count_unmatched(item_sides(core)).filter(
         (F.col("piezas_sin_compra") > 0) | (F.col("piezas_sin_venta") > 0)
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``ledger_core`` table, written with
+# joins and NOT EXISTS rather than side flags.  Tests compare the jobs with it.
+_SALES = """SELECT folio, descripcion, sum(monto) AS venta_ref FROM ledger_core
+  WHERE upper(concepto) = 'REFACCION' AND upper(movimiento) = 'VENTA' GROUP BY folio, descripcion"""
+_BUYS = """SELECT folio, descripcion, sum(monto) AS costo_ref FROM ledger_core
+  WHERE upper(concepto) = 'REFACCION' AND upper(movimiento) = 'COMPRA' GROUP BY folio, descripcion"""
+
+PART_SALES_BY_ITEM_SQL = _SALES
+PART_COSTS_BY_ITEM_SQL = _BUYS
+SOLD_NOT_PURCHASED_SQL = f"""
+WITH s AS ({_SALES}), b AS ({_BUYS})
+SELECT s.* FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.folio = s.folio AND b.descripcion = s.descripcion)
+"""
+PURCHASED_NOT_SOLD_SQL = f"""
+WITH s AS ({_SALES}), b AS ({_BUYS})
+SELECT b.* FROM b WHERE NOT EXISTS (
+  SELECT 1 FROM s WHERE b.folio = s.folio AND b.descripcion = s.descripcion)
+"""
+ITEM_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT *, true AS present FROM ({_SALES})),
+     b AS (SELECT *, true AS present FROM ({_BUYS}))
+SELECT coalesce(s.folio, b.folio) AS folio, coalesce(s.descripcion, b.descripcion) AS descripcion,
+       s.venta_ref, b.costo_ref, coalesce(s.present, false) AS sold, coalesce(b.present, false) AS bought
+FROM s FULL JOIN b ON s.folio = b.folio AND s.descripcion = b.descripcion
+"""
+UNMATCHED_ITEM_COUNTS_SQL = f"""
+WITH s AS ({_SALES}), b AS ({_BUYS}),
+only_s AS (SELECT folio, 1 AS a, 0 AS z FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.folio = s.folio AND b.descripcion = s.descripcion)),
+only_b AS (SELECT folio, 0 AS a, 1 AS z FROM b WHERE NOT EXISTS (
+  SELECT 1 FROM s WHERE b.folio = s.folio AND b.descripcion = s.descripcion))
+SELECT folio, CAST(sum(a) AS BIGINT) AS piezas_sin_compra, CAST(sum(z) AS BIGINT) AS piezas_sin_venta
+FROM (SELECT * FROM only_s UNION ALL SELECT * FROM only_b) GROUP BY folio
+"""

@@ -87,3 +87,26 @@ def assemble_orders(core: DataFrame) -> DataFrame:
     )
     out = measures.margin_ratio(measures.order_totals(measures.labor_split(measures.parts_margin(filled))))
     return sort_orders(out.select(*SUMMARY_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) over a ``ledger_core`` table.
+PARTS_BY_ORDER_SQL = """
+SELECT folio,
+  CAST(coalesce(sum(CASE WHEN upper(movimiento) = 'VENTA' THEN monto END), 0) AS DECIMAL(38,2)) AS venta_refacciones,
+  CAST(coalesce(sum(CASE WHEN upper(movimiento) = 'COMPRA' THEN monto END), 0) AS DECIMAL(38,2)) AS costo_refacciones
+FROM ledger_core
+WHERE upper(concepto) = 'REFACCION' AND upper(movimiento) IN ('VENTA', 'COMPRA')
+GROUP BY folio
+"""
+LABOR_BY_ORDER_SQL = """
+SELECT folio, CAST(coalesce(sum(CASE WHEN upper(concepto) = 'MANO DE OBRA' AND upper(movimiento) = 'VENTA'
+                                THEN monto ELSE 0 END), 0) AS DECIMAL(38,2)) AS venta_mano_obra
+FROM ledger_core GROUP BY folio
+"""
+ORDER_DATE_SPAN_SQL = """
+SELECT folio, min(fecha) AS fecha_inicio, max(fecha) AS fecha_fin FROM ledger_core GROUP BY folio
+"""
+ORDER_ATTRIBUTES_SQL = """
+SELECT folio, max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico
+FROM ledger_core GROUP BY folio
+"""

@@ -8,8 +8,8 @@ folder, see :func:`folioscope.session.run_folder`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioscope.operators import items, orders, summary
-from folioscope.sources.tables import ledger_core
+from folioscope.operators import cleaning, items, orders, quality, reports, summary
+from folioscope.sources.tables import ledger_core, ledger_raw
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +58,115 @@ def order_date_span(spark: SparkSession, root: str) -> DataFrame:
 
 def order_attributes(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_attributes(ledger_core(spark, root))
+
+
+def build_core_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.to_core(ledger_raw(spark, root))
+
+
+def invalid_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.invalid_amounts(ledger_raw(spark, root))
+
+
+def ledger_folio_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ledger_folio_overlap(ledger_core(spark, root), ledger_raw(spark, root))
+
+
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_lines(ledger_core(spark, root))
+
+
+def label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.label_variants(ledger_core(spark, root))
+
+
+def label_cube(spark: SparkSession, root: str) -> DataFrame:
+    return quality.label_cube(ledger_core(spark, root))
+
+
+def item_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.item_name_variants(ledger_core(spark, root))
+
+
+def late_entries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_entries(ledger_core(spark, root))
+
+
+def folio_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.folio_gaps(ledger_core(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_outliers(ledger_core(spark, root))
+
+
+def counter_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    return quality.counter_sales_daily(ledger_core(spark, root))
+
+
+def monthly_profit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_profit(ledger_core(spark, root))
+
+
+def mechanic_payouts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mechanic_payouts(ledger_core(spark, root))
+
+
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_value(ledger_core(spark, root))
+
+
+def vehicle_profit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vehicle_profit(ledger_core(spark, root))
+
+
+def negative_margin_orders(spark: SparkSession, root: str) -> DataFrame:
+    return reports.negative_margin_orders(ledger_core(spark, root))
+
+
+def top_items_by_margin(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_items_by_margin(ledger_core(spark, root))
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_customers(ledger_core(spark, root))
+
+
+def unreconciled_orders(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unreconciled_orders(ledger_core(spark, root))
+
+
+def running_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.running_daily_revenue(ledger_core(spark, root))
+
+
+def customer_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_visit_gaps(ledger_core(spark, root))
+
+
+def purchase_to_sale_lag(spark: SparkSession, root: str) -> DataFrame:
+    return reports.purchase_to_sale_lag(ledger_core(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_cohorts(ledger_core(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rfm_scores(ledger_core(spark, root))
+
+
+def mechanic_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mechanic_monthly_rank(ledger_core(spark, root))
+
+
+def order_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_duration_percentiles(ledger_core(spark, root))
+
+
+def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_rollup(ledger_core(spark, root))
+
+
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_orders_by_day(ledger_core(spark, root))
