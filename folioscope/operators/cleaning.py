@@ -68,38 +68,38 @@ def write_quarantine(tagged: DataFrame, path: str) -> tuple[str, str]:
 # Reference SQL (DuckDB dialect) over a ``ledger_raw`` table.  RE2 has no
 # Unicode-aware \s, so outer whitespace is matched as [\s\p{Z}].
 _STRIPPED_AMOUNT = r"regexp_replace(replace(replace(monto, '$', ''), ',', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')"
-_TYPED_DATE = r"""CASE WHEN regexp_matches(fecha, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+TYPED_DATE_SQL_EXPR = r"""CASE WHEN regexp_matches(fecha, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
             THEN CAST(try_strptime(fecha, '%Y-%m-%d') AS DATE)
             WHEN regexp_matches(fecha, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
             THEN CAST(try_strptime(fecha, '%d/%m/%Y') AS DATE) END"""
-_TYPED_AMOUNT = (
+TYPED_AMOUNT_SQL_EXPR = (
     r"CASE WHEN regexp_matches(" + _STRIPPED_AMOUNT + r", '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
     r"THEN TRY_CAST(" + _STRIPPED_AMOUNT + r" AS DECIMAL(18,2)) END"
 )
-_BAD_AMOUNT = (
+BAD_AMOUNT_SQL_EXPR = (
     r"(monto IS NOT NULL AND regexp_replace(monto, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') <> '' AND NOT regexp_matches("
     + _STRIPPED_AMOUNT
     + r", '^[+-]?(([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?|(?i:nan|inf|infinity))$'))"
 )
 BUILD_CORE_LEDGER_SQL = f"""
-SELECT {_TYPED_DATE} AS fecha, folio, cliente, vehiculo, mecanico, movimiento, concepto, descripcion,
-       {_TYPED_AMOUNT} AS monto
+SELECT {TYPED_DATE_SQL_EXPR} AS fecha, folio, cliente, vehiculo, mecanico, movimiento, concepto, descripcion,
+       {TYPED_AMOUNT_SQL_EXPR} AS monto
 FROM ledger_raw
 """
 INVALID_AMOUNTS_SQL = f"""
 SELECT fecha, folio, cliente, vehiculo, mecanico, movimiento, concepto, descripcion, monto
-FROM ledger_raw WHERE {_BAD_AMOUNT}
+FROM ledger_raw WHERE {BAD_AMOUNT_SQL_EXPR}
 """
 _BLANK = r"({c} IS NULL OR regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') = '')"
 QUARANTINE_BAD_ROWS_SQL = f"""
 WITH t AS (
   SELECT *, list_filter([
-    CASE WHEN NOT {_BLANK.format(c='monto')} AND ({_TYPED_AMOUNT}) IS NULL THEN 'bad_amount' END,
-    CASE WHEN NOT {_BLANK.format(c='fecha')} AND ({_TYPED_DATE}) IS NULL THEN 'bad_date' END,
+    CASE WHEN NOT {_BLANK.format(c='monto')} AND ({TYPED_AMOUNT_SQL_EXPR}) IS NULL THEN 'bad_amount' END,
+    CASE WHEN NOT {_BLANK.format(c='fecha')} AND ({TYPED_DATE_SQL_EXPR}) IS NULL THEN 'bad_date' END,
     CASE WHEN {_BLANK.format(c='folio')} THEN 'no_folio' END,
     CASE WHEN coalesce(upper(movimiento) IN ('VENTA', 'COMPRA') AND upper(concepto) IN ('REFACCION', 'MANO DE OBRA'),
                        false) THEN NULL ELSE 'unknown_label' END
-  ], x -> x IS NOT NULL) AS reasons
+  ], lambda x: x IS NOT NULL) AS reasons
   FROM ledger_raw)
 SELECT fecha, folio, cliente, vehiculo, mecanico, movimiento, concepto, descripcion, monto,
        reasons, len(reasons) > 0 AS quarantined

@@ -177,3 +177,8 @@ SELECT folio, cliente, vehiculo, mecanico, fecha_inicio, fecha_fin,
 FROM o
 ORDER BY fecha_inicio NULLS LAST, folio NULLS LAST
 """
+
+ORDER_SUMMARY_BILLED_SQL = ORDER_SUMMARY_SQL.replace(
+    "       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
+    "       CAST(v + l AS DECIMAL(38,2)) AS total_cobrado_cliente,\n       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
+)

@@ -8,12 +8,20 @@ folder, see :func:`folioscope.session.run_folder`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
 from folioscope.operators import cleaning, items, orders, quality, reports, summary
-from folioscope.sources.tables import ledger_core, ledger_raw
+from folioscope.plans import export, ingest, pipeline
+from folioscope.session import run_folder
+from folioscope.sources.layers import create_layers, reset_raw, write_table
+from folioscope.sources.tables import ledger_core, ledger_raw, sheet_rows, table_path
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.order_summary(ledger_core(spark, root))
+    """The summary, published as the mart view over a core table at the dataset's typed ledger."""
+    create_layers(spark, run_folder(spark, "layers"))
+    spark.sql(f"DROP TABLE IF EXISTS {CORE_TABLE}")
+    spark.sql(f"CREATE TABLE {CORE_TABLE} USING parquet LOCATION '{table_path(root, 'ledger_core')}'")
+    return summary.publish_summary_view(spark, CORE_TABLE, SUMMARY_VIEW)
 
 
 def order_summary_billed(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +69,73 @@ def order_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_core_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.to_core(ledger_raw(spark, root))
+    """Type the raw ledger and store it as the core table; returns the stored table."""
+    run = run_folder(spark, "core")
+    create_layers(spark, run)
+    return write_table(cleaning.to_core(ledger_raw(spark, root)), CORE_TABLE, f"{run}/core/servicios")
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Tag raw lines, store clean and quarantined ones apart, and return both read back."""
+    run = run_folder(spark, "quarantine")
+    tagged = cleaning.quarantine_reasons(ledger_raw(spark, root))
+    cleaning.write_quarantine(tagged, run)
+    return spark.read.schema(tagged.schema).parquet(run).select(*tagged.columns)
+
+
+def _fresh_raw(spark: SparkSession, job: str) -> None:
+    run = run_folder(spark, job)
+    create_layers(spark, run)
+    reset_raw(spark, f"{run}/raw/servicios", RAW_TABLE)
+
+
+def load_sheet_unvalidated(spark: SparkSession, root: str) -> DataFrame:
+    """Append every worksheet row to a new raw table; returns the table."""
+    _fresh_raw(spark, "load")
+    ingest.load_unvalidated(sheet_rows(spark, root), RAW_TABLE)
+    return spark.table(RAW_TABLE)
+
+
+def load_sheet_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Append the accepted worksheet exports to a new raw table; returns the table."""
+    _fresh_raw(spark, "load")
+    ingest.load_validated(sheet_rows(spark, root), RAW_TABLE)
+    return spark.table(RAW_TABLE)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.load_audit(sheet_rows(spark, root))
+
+
+def idempotent_sheet_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every worksheet export exactly once into a raw folder with a load log."""
+    run = run_folder(spark, "exports")
+    return ingest.load_exports_once(sheet_rows(spark, root), f"{run}/raw", f"{run}/loaded")
+
+
+def mirror_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all exports into a mirror of the worksheet keyed by row number; returns it stored."""
+    run = run_folder(spark, "mirror")
+    mirror = ingest.merge_mirror(None, sheet_rows(spark, root))
+    mirror.write.parquet(run)
+    return spark.read.schema(mirror.schema).parquet(run)
+
+
+def export_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the summary report as CSV with a header; returns the rendered grid."""
+    grid = export.export_projection(summary.order_summary(ledger_core(spark, root)))
+    export.write_report(grid, run_folder(spark, "report"))
+    return grid
+
+
+def sheet_to_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run from worksheet exports to the text report; returns the grid."""
+    return pipeline.sheet_to_report(sheet_rows(spark, root), run_folder(spark, "run")).grid
+
+
+def archive_core_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Type the raw ledger and archive it by year and month; returns the archive read back."""
+    return pipeline.archive_by_month(cleaning.to_core(ledger_raw(spark, root)), run_folder(spark, "archive"))
 
 
 def invalid_amounts(spark: SparkSession, root: str) -> DataFrame:
