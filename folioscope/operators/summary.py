@@ -1,11 +1,15 @@
 """The per-order profitability and parts-reconciliation summary.
 
 One row per folio with revenue, cost, labor payout, profit, margin and the
-number of unmatched part names on each side.  The plan reads the ledger once
-and aggregates twice: first per ``(folio, descripcion)`` -- summing each side
-and flagging which sides exist -- then per folio.  There is no join, and both
-aggregations combine map-side, so a folio holding a large share of all lines
-does not create a hot task.
+number of unmatched part names on each side.  Money and reconciliation come
+from two hash aggregations -- per ``(folio, descripcion)``, summing each side
+and flagging which sides exist, then per folio -- that read only the label,
+item and amount columns.  Dates and names come from one aggregation per
+folio over the other columns.  Every aggregation combines map-side, so a
+folio holding a large share of all lines costs one partial row per task, and
+the two per-folio results are both hash-partitioned by folio, so joining them
+needs no further shuffle.  The join uses plain equality, which is what gives
+the NULL folio its attributes and dates but all-zero measures.
 
 The definition is one Spark SQL text so it can serve both as a DataFrame
 transformation and as the stored ``mart`` view that recomputes from the core
@@ -21,13 +25,10 @@ from folioscope.config import LABOR, LABOR_RATE, PART, PURCHASE, SALE
 
 _SUMMARY_TEMPLATE = """
 WITH lines AS (
-  SELECT folio, descripcion, fecha, cliente, vehiculo, mecanico, monto,
-         coalesce(folio IS NOT NULL AND upper(concepto) = '{part}'
-                  AND upper(movimiento) = '{sale}', false)     AS part_sale,
-         coalesce(folio IS NOT NULL AND upper(concepto) = '{part}'
-                  AND upper(movimiento) = '{purchase}', false) AS part_purchase,
-         coalesce(folio IS NOT NULL AND upper(concepto) = '{labor}'
-                  AND upper(movimiento) = '{sale}', false)     AS labor_sale
+  SELECT folio, descripcion, monto,
+         coalesce(upper(concepto) = '{part}' AND upper(movimiento) = '{sale}', false)     AS part_sale,
+         coalesce(upper(concepto) = '{part}' AND upper(movimiento) = '{purchase}', false) AS part_purchase,
+         coalesce(upper(concepto) = '{labor}' AND upper(movimiento) = '{sale}', false)    AS labor_sale
   FROM {{core}}
 ),
 items AS (
@@ -36,16 +37,12 @@ items AS (
          sum(CASE WHEN part_purchase THEN monto END) AS c,
          sum(CASE WHEN labor_sale THEN monto END)    AS l,
          bool_or(part_sale)     AS sold,
-         bool_or(part_purchase) AS bought,
-         min(fecha) AS fecha_inicio, max(fecha) AS fecha_fin,
-         max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico
+         bool_or(part_purchase) AS bought
   FROM lines
   GROUP BY folio, descripcion
 ),
-orders AS (
+measures AS (
   SELECT folio,
-         max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico,
-         min(fecha_inicio) AS fecha_inicio, max(fecha_fin) AS fecha_fin,
          CAST(coalesce(sum(v), 0) AS decimal(28,2)) AS v,
          CAST(coalesce(sum(c), 0) AS decimal(28,2)) AS c,
          CAST(coalesce(sum(l), 0) AS decimal(28,2)) AS l,
@@ -53,6 +50,22 @@ orders AS (
          count_if(bought AND (descripcion IS NULL OR NOT sold)) AS piezas_ref_sin_venta
   FROM items
   GROUP BY folio
+),
+meta AS (
+  SELECT folio,
+         max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico,
+         min(fecha) AS fecha_inicio, max(fecha) AS fecha_fin
+  FROM {{core}}
+  GROUP BY folio
+),
+orders AS (
+  SELECT meta.*,
+         coalesce(m.v, CAST(0 AS decimal(28,2))) AS v,
+         coalesce(m.c, CAST(0 AS decimal(28,2))) AS c,
+         coalesce(m.l, CAST(0 AS decimal(28,2))) AS l,
+         coalesce(m.piezas_ref_sin_compra, 0) AS piezas_ref_sin_compra,
+         coalesce(m.piezas_ref_sin_venta, 0) AS piezas_ref_sin_venta
+  FROM meta LEFT JOIN measures m ON meta.folio = m.folio
 )
 SELECT folio, cliente, vehiculo, mecanico, fecha_inicio, fecha_fin,{billed}
        CAST(v AS decimal(38,2))                         AS venta_refacciones,
