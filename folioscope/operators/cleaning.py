@@ -10,6 +10,11 @@ from folioscope.functions.dates import parse_fecha
 TEXT_COLUMNS = [c for c in LEDGER_COLUMNS if c not in ("fecha", "monto")]
 
 
+def type_in_place(df: DataFrame) -> DataFrame:
+    """Parse ``fecha`` and ``monto`` of any frame holding them, leaving every other column as is."""
+    return df.withColumns({"fecha": parse_fecha("fecha"), "monto": clean_amount("monto")})
+
+
 def to_core(raw: DataFrame) -> DataFrame:
     """Type the raw ledger: parse ``fecha`` and ``monto``, keep every line and every other cell.
 

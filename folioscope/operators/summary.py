@@ -195,3 +195,53 @@ ORDER_SUMMARY_BILLED_SQL = ORDER_SUMMARY_SQL.replace(
     "       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
     "       CAST(v + l AS DECIMAL(38,2)) AS total_cobrado_cliente,\n       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
 )
+
+
+def item_totals(core: DataFrame) -> DataFrame:
+    """Per ``(folio, descripcion)``: side sums, side flags, date range and name maxima.
+
+    Every column is a mergeable aggregate (sum, or, min, max), so totals of
+    separate batches of lines combine into the totals of all lines.  Lines of
+    a NULL folio carry no money or flags, matching the summary's rule that
+    the NULL folio's measures are all 0.
+    """
+    known = F.col("folio").isNotNull()
+    up_con, up_mov = F.upper("concepto"), F.upper("movimiento")
+    sale = F.coalesce(known & (up_con == PART) & (up_mov == SALE), F.lit(False))
+    buy = F.coalesce(known & (up_con == PART) & (up_mov == PURCHASE), F.lit(False))
+    labor = F.coalesce(known & (up_con == LABOR) & (up_mov == SALE), F.lit(False))
+    return core.groupBy("folio", "descripcion").agg(
+        F.sum(F.when(sale, F.col("monto"))).alias("v"),
+        F.sum(F.when(buy, F.col("monto"))).alias("c"),
+        F.sum(F.when(labor, F.col("monto"))).alias("l"),
+        F.bool_or(sale).alias("sold"),
+        F.bool_or(buy).alias("bought"),
+        F.min("fecha").alias("fecha_inicio"),
+        F.max("fecha").alias("fecha_fin"),
+        F.max("cliente").alias("cliente"),
+        F.max("vehiculo").alias("vehiculo"),
+        F.max("mecanico").alias("mecanico"),
+    )
+
+
+_FROM_ITEMS_TEMPLATE = """
+WITH orders AS (
+  SELECT folio,
+         max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico,
+         min(fecha_inicio) AS fecha_inicio, max(fecha_fin) AS fecha_fin,
+         CAST(coalesce(sum(v), 0) AS decimal(28,2)) AS v,
+         CAST(coalesce(sum(c), 0) AS decimal(28,2)) AS c,
+         CAST(coalesce(sum(l), 0) AS decimal(28,2)) AS l,
+         count_if(sold AND (descripcion IS NULL OR NOT bought)) AS piezas_ref_sin_compra,
+         count_if(bought AND (descripcion IS NULL OR NOT sold)) AS piezas_ref_sin_venta
+  FROM {items}
+  GROUP BY folio
+)
+"""
+
+
+def summary_from_items(items: DataFrame, rate: Decimal = LABOR_RATE) -> DataFrame:
+    """The order summary (unsorted) from :func:`item_totals` rows of whole orders."""
+    body = summary_sql(rate, sort=False)
+    final_select = body[body.index("SELECT folio, cliente, vehiculo, mecanico, fecha_inicio, fecha_fin,"):]
+    return items.sparkSession.sql(_FROM_ITEMS_TEMPLATE + final_select, items=items)

@@ -25,3 +25,15 @@ def ledger_raw(spark: SparkSession, root: str) -> DataFrame:
 def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Worksheet export rows: export id, row number, export time, nine headers and notes."""
     return read_table(spark, root, "sheet_rows")
+
+
+def read_parquet_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Read Parquet files at ``path`` with ``schema``, or None when nothing is stored there yet."""
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        df.schema  # resolves the files now, so a missing path shows up here
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
