@@ -9,7 +9,7 @@ folder, see :func:`folioscope.session.run_folder`.
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
-from folioscope.operators import cleaning, items, orders, quality, reports, summary
+from folioscope.operators import baskets, cleaning, graph, items, orders, quality, reports, sketches, summary
 from folioscope.plans import export, ingest, pipeline
 from folioscope.session import run_folder
 from folioscope.sources.layers import create_layers, reset_raw, write_table
@@ -244,3 +244,27 @@ def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.open_orders_by_day(ledger_core(spark, root))
+
+
+def item_price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.item_price_quantiles_approx(ledger_core(spark, root))
+
+
+def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.distinct_customers_approx(ledger_core(spark, root))
+
+
+def frequent_items_approx(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.frequent_items_approx(ledger_core(spark, root))
+
+
+def item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.item_pairs(ledger_core(spark, root))
+
+
+def customer_vehicle_links(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_vehicle_links(ledger_core(spark, root))
+
+
+def customer_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_name_groups(ledger_core(spark, root))
