@@ -9,7 +9,8 @@ folder, see :func:`folioscope.session.run_folder`.
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
-from folioscope.operators import baskets, cleaning, graph, items, orders, quality, reports, sketches, summary
+from folioscope.operators import (baskets, cleaning, graph, items, models, orders, quality, reports, sketches,
+                                  summary)
 from folioscope.plans import export, ingest, pipeline
 from folioscope.session import run_folder
 from folioscope.sources.layers import create_layers, reset_raw, write_table
@@ -268,3 +269,23 @@ def customer_vehicle_links(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_name_groups(spark: SparkSession, root: str) -> DataFrame:
     return graph.customer_name_groups(ledger_core(spark, root))
+
+
+def concept_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.concept_classifier(ledger_core(spark, root))
+
+
+def amount_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.amount_anomaly_model(ledger_core(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(ledger_core(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.revenue_forecast(ledger_core(spark, root))
+
+
+def order_margin_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.order_margin_model(ledger_core(spark, root))
