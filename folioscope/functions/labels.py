@@ -20,6 +20,11 @@ def is_line(concept: str, movement: str) -> Column:
     return label_is("concepto", concept) & label_is("movimiento", movement)
 
 
+def filter_lines(core, concept: str, movement: str):
+    """Lines of ``core`` whose upper-cased concept and movement equal the given labels."""
+    return core.filter(is_line(concept, movement))
+
+
 def is_part_sale() -> Column:
     return is_line(PART, SALE)
 

@@ -99,7 +99,8 @@ def folio_gaps(core: DataFrame) -> DataFrame:
     numbers = (
         core.select("folio")
         .filter(F.col("folio").rlike("^[0-9]+$"))
-        .select(F.col("folio").cast("decimal(38,0)").alias("n"))
+        .select(F.col("folio").try_cast("decimal(38,0)").alias("n"))
+        .filter(F.col("n").isNotNull())
         .distinct()
     )
     ranked = positions(numbers, [], ["n"])

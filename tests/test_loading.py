@@ -225,3 +225,47 @@ def test_archive_replaces_only_months_present(spark):
     assert months == {(2025, 1), (None, None)}
     assert out.filter("month = 1").count() == 1
     assert out.filter(F.col("month").isNull()).count() == 1
+
+
+def _write_csv(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+SHEET_CSV = (
+    "FECHA,FOLIO,CLIENTE,VEHICULO,MECANICO,MOVIMIENTO,CONCEPTO,DESCRIPCION,MONTO,NOTAS\n"
+    '2025-01-05,007,"Ana, Sra.",Sedan,Luis,VENTA,REFACCION,filtro,"$1,234.50",\n'
+    "4/1/2025,007,Ana ,,Luis,COMPRA,REFACCION,filtro,$800,nota\n"
+    '2025-01-06,007,Ana,Sedan,Luis,VENTA,MANO DE OBRA,"afinacion ""mayor""",1000,\n'
+)
+
+
+def test_read_sheet_keeps_cell_text(spark):
+    workbook = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_csv(f"{workbook}/ventas", "part-1.csv", SHEET_CSV)
+    rows = sheets.map_headers(sheets.read_sheet_tab(spark, workbook, "ventas")).collect()
+    assert [r["folio"] for r in rows] == ["007", "007", "007"]
+    assert rows[0]["cliente"] == "Ana, Sra." and rows[0]["monto"] == "$1,234.50"
+    assert rows[1]["cliente"] == "Ana " and rows[1]["vehiculo"] == ""
+    assert rows[2]["descripcion"] == 'afinacion "mayor"'
+
+
+def test_run_pipeline_from_a_workbook_tab(spark):
+    workbook = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_csv(f"{workbook}/ventas", "part-1.csv", SHEET_CSV)
+    result = pipeline.run_pipeline(spark, workbook, "ventas", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert result.rows_written == 1
+    row = result.grid.collect()[0]
+    assert (row["folio"], row["fecha_inicio"], row["venta_refacciones"], row["costo_refacciones"]) == (
+        "007", "2025-01-04", "1234.50", "800.00")
+    assert (row["venta_mano_obra"], row["utilidad_total"]) == ("1000.00", "1134.5000")
+    assert _read_report(result.report_path)[0].startswith("folio,cliente")
+
+
+def test_run_pipeline_rejects_a_tab_with_a_bad_amount(spark):
+    workbook = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_csv(f"{workbook}/ventas", "part-1.csv", SHEET_CSV + "2025-01-07,008,Eva,Van,Raul,VENTA,REFACCION,x,12 MXN,\n")
+    result = pipeline.run_pipeline(spark, workbook, "ventas", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert result.rows_written == 0
+    assert result.grid.count() == 0
