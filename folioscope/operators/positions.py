@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def positions(df: DataFrame, group_cols, order_cols, name: str = "pos",
               partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_cols`` order.
@@ -26,10 +22,12 @@ def positions(df: DataFrame, group_cols, order_cols, name: str = "pos",
     fixed if a task is recomputed.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    n = partitions or _partitions(df)
-    keys = group_cols + order_cols
+    keys = [F.asc_nulls_first(c) for c in group_cols + order_cols]
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged partitions still cover contiguous ranges in order.
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(n, *[F.asc_nulls_first(c) for c in keys])
+        spread
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -18,8 +18,12 @@ from folioscope.sources.tables import ledger_core, ledger_raw, sheet_rows, table
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The summary, published as the mart view over a core table at the dataset's typed ledger."""
-    create_layers(spark, run_folder(spark, "layers"))
+    """The summary, published as the mart view over a core table at the dataset's typed ledger.
+
+    Only catalog entries are written: the namespaces (in the session's
+    warehouse if new), an external core table over the input and the view.
+    """
+    create_layers(spark)
     spark.sql(f"DROP TABLE IF EXISTS {CORE_TABLE}")
     spark.sql(f"CREATE TABLE {CORE_TABLE} USING parquet LOCATION '{table_path(root, 'ledger_core')}'")
     return summary.publish_summary_view(spark, CORE_TABLE, SUMMARY_VIEW)
