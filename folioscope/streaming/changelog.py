@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from folioscope.sources.tables import read_parquet_or_none
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 def bucket_of(keys) -> Column:
