@@ -127,8 +127,12 @@ def mirror_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the summary report as CSV with a header; returns the rendered grid."""
-    grid = export.export_projection(summary.order_summary(ledger_core(spark, root)))
+    """Write the summary report as CSV with a header; returns the rendered grid.
+
+    The grid is checkpointed once, so writing it and returning it do not
+    compute the summary twice; the checkpoint keeps the sorted order.
+    """
+    grid = export.export_projection(summary.order_summary(ledger_core(spark, root))).checkpoint(eager=True)
     export.write_report(grid, run_folder(spark, "report"))
     return grid
 
