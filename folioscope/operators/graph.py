@@ -26,6 +26,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpointed after every round to cut lineage.  Returns ``node``, ``component``.
     """
     current = _symmetric(edges.filter(F.col("src") != F.col("dst"))).checkpoint(eager=True)
+    converged = False
     for _ in range(max_rounds):
         # Large star: every neighbour larger than u links to the smallest node around u.
         around = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
@@ -41,7 +42,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = not (small.exceptAll(current).isEmpty() and current.exceptAll(small).isEmpty())
         current = small
         if not changed:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
     labels = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     return labels.select(F.col("src").alias("node"), "component")
 

@@ -6,6 +6,8 @@ reports, archives) place their output under the session's shared checkpoint
 folder, see :func:`folioscope.session.run_folder`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
@@ -16,6 +18,8 @@ from folioscope.session import run_folder
 from folioscope.sources.layers import create_layers, reset_raw, write_table
 from folioscope.sources.tables import ledger_core, ledger_raw, sheet_rows, table_path
 
+log = logging.getLogger("folioscope")
+
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
     """The summary, published as the mart view over a core table at the dataset's typed ledger.
@@ -133,13 +137,16 @@ def export_summary_report(spark: SparkSession, root: str) -> DataFrame:
     compute the summary twice; the checkpoint keeps the sorted order.
     """
     grid = export.export_projection(summary.order_summary(ledger_core(spark, root))).checkpoint(eager=True)
-    export.write_report(grid, run_folder(spark, "report"))
+    path = run_folder(spark, "report")
+    log.info("report %s: %d rows written", path, export.write_report(grid, path))
     return grid
 
 
 def sheet_to_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole run from worksheet exports to the text report; returns the grid."""
-    return pipeline.sheet_to_report(sheet_rows(spark, root), run_folder(spark, "run")).grid
+    result = pipeline.sheet_to_report(sheet_rows(spark, root), run_folder(spark, "run"))
+    log.info("report %s: %d rows written", result.report_path, result.rows_written)
+    return result.grid
 
 
 def archive_core_by_month(spark: SparkSession, root: str) -> DataFrame:
