@@ -237,7 +237,8 @@ def rfm_scores(core: DataFrame) -> DataFrame:
     A score is ``1 + floor(5 * k / n)`` where ``k`` counts customers strictly
     worse on that measure, so equal values always share a score.
     """
-    orders = _orders(core).filter(F.col("cliente").isNotNull() & F.col("fecha_inicio").isNotNull())
+    orders = (_orders(core).filter(F.col("cliente").isNotNull() & F.col("fecha_inicio").isNotNull())
+              .select("cliente", "fecha_inicio", "total_venta").checkpoint(eager=True))
     ref = orders.agg(F.max("fecha_inicio")).first()[0]
     customers = orders.groupBy("cliente").agg(
         F.datediff(F.lit(ref), F.max("fecha_inicio")).alias("recency_days"),
