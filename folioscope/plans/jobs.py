@@ -113,6 +113,7 @@ def load_sheet_validated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per worksheet export: delivered, distinct, re-sent and bad rows, and whether it loads."""
     return ingest.load_audit(sheet_rows(spark, root))
 
 
