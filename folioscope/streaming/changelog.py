@@ -8,6 +8,12 @@ leaves the same files as its first attempt.  The current table is the row
 with the greatest batch id per key, found with an aggregation (no window, so
 no key concentrates in one task); readers interested in a few keys read only
 their buckets.
+
+Every so often :func:`compact` writes the whole current table as a base at
+``<path>_base/upto=<n>``; readers then take the newest base before the batch
+they serve plus the changes after it, so reads stay proportional to the
+table rather than to its whole history.  A base is rewritten whole when its
+batch is replayed, and bases are listed in ``<path>_bases``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,18 +48,34 @@ def touched_buckets(df: DataFrame, bucket_keys) -> list[int]:
     return [r[0] for r in df.select(bucket_of(bucket_keys).alias("b")).distinct().collect()]
 
 
+def _latest_base(spark: SparkSession, path: str, before: int | None) -> int | None:
+    bases = read_parquet_or_none(spark, f"{path}_bases", "upto long")
+    if bases is None:
+        return None
+    if before is not None:
+        bases = bases.filter(F.col("upto") < before)
+    return bases.agg(F.max("upto")).first()[0]
+
+
 def current(spark: SparkSession, path: str, schema: StructType, keys, buckets=None,
-            before: int | None = None) -> DataFrame | None:
+            before: int | None = None, base_before: int | None = None) -> DataFrame | None:
     """Latest row of every key (optionally only in ``buckets``) across the stored batches.
 
     ``before`` limits the read to batches with a smaller id, which is what a
     batch being (re)computed must see.  Returns None while nothing is stored.
-    A key list may be empty: then every row of the latest batch is one row.
+    A key list may be empty: then every stored row is returned.  Bases are
+    taken from before ``base_before`` when given (else ``before``).
     """
     full = StructType(list(schema.fields)).add("batch_id", LongType()).add("bucket", IntegerType())
     df = read_parquet_or_none(spark, path, full)
     if df is None:
         return None
+    base = _latest_base(spark, path, before if base_before is None else base_before) if keys else None
+    if base is not None:
+        base_schema = StructType(list(schema.fields)).add("upto", LongType()).add("bucket", IntegerType())
+        base_rows = spark.read.schema(base_schema).option("basePath", f"{path}_base").parquet(
+            f"{path}_base/upto={base}").withColumnRenamed("upto", "batch_id")
+        df = base_rows.select(*full.fieldNames()).unionByName(df.filter(F.col("batch_id") > base))
     if buckets is not None:
         df = df.filter(F.col("bucket").isin(list(buckets)))
     if before is not None:
@@ -63,3 +85,14 @@ def current(spark: SparkSession, path: str, schema: StructType, keys, buckets=No
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     return df.groupBy(*keys).agg(latest).select(*keys, "_row.*")
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys, bucket_keys, batch_id: int) -> None:
+    """Store the whole current table as of ``batch_id`` as a base for later reads."""
+    # Built from older bases only, so a replayed batch never reads the base it rewrites.
+    table = current(spark, path, schema, keys, before=batch_id + 1, base_before=batch_id)
+    if table is None:
+        return
+    (table.withColumn("bucket", bucket_of(bucket_keys)).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}_base/upto={batch_id}"))
+    spark.createDataFrame([(batch_id,)], "upto long").write.mode("append").parquet(f"{path}_bases")

@@ -86,7 +86,7 @@ def flag_late_rows(stream: DataFrame, out_path: str, checkpoint: str, days: int
 
 
 def daily_revenue_watermarked(stream: DataFrame, table_path: str, checkpoint: str,
-                              days: int = 30) -> DataFrame:
+                              days: int = 30, compact_every: int = 20) -> DataFrame:
     """Billed revenue per entry date, ignoring rows far behind the latest date already seen.
 
     Exports are taken in order (export time, then export id).  An export's
@@ -130,6 +130,8 @@ def daily_revenue_watermarked(stream: DataFrame, table_path: str, checkpoint: st
                                           F.sum("lines").cast("bigint").alias("lines"))
         changelog.write_changes(merged, totals_path, batch_id, ["day"])
         changelog.write_changes(batch.agg(F.max("fecha").alias("top")), marks_path, batch_id, [])
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            changelog.compact(spark, totals_path, day_schema, ["day"], ["day"], batch_id)
 
     run_to_end(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
     return changelog.current(spark, totals_path, day_schema, ["day"])
@@ -153,7 +155,7 @@ def _item_schema(spark: SparkSession) -> StructType:
 
 
 def maintain_order_summary(stream: DataFrame, state_path: str, checkpoint: str,
-                           rate: Decimal = LABOR_RATE) -> DataFrame:
+                           rate: Decimal = LABOR_RATE, compact_every: int = 20) -> DataFrame:
     """Keep the order summary current as worksheet rows arrive, late rows included.
 
     Spark's state store holds mergeable totals per ``(folio, descripcion)``.
@@ -171,13 +173,17 @@ def maintain_order_summary(stream: DataFrame, state_path: str, checkpoint: str,
         changelog.write_changes(batch, items_path, batch_id, ["folio"])
         touched = _items_of_touched_orders(spark, batch, items_path, item_schema)
         changelog.write_changes(summary_from_items(touched, rate), summary_path, batch_id, ["folio"])
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            changelog.compact(spark, items_path, item_schema, ITEM_KEYS, ["folio"], batch_id)
+            changelog.compact(spark, summary_path, summary_schema, ["folio"], ["folio"], batch_id)
 
     run_to_end(items.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                .foreachBatch(store))
     return changelog.current(spark, summary_path, summary_schema, ["folio"])
 
 
-def maintain_unmatched_parts(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
+def maintain_unmatched_parts(stream: DataFrame, state_path: str, checkpoint: str,
+                             compact_every: int = 20) -> DataFrame:
     """Keep per-order counts of parts sold without purchase and bought without sale.
 
     State per item is whether it was sold and whether it was bought.  Each
@@ -203,6 +209,9 @@ def maintain_unmatched_parts(stream: DataFrame, state_path: str, checkpoint: str
         counts = touched.groupBy("folio").agg(F.count_if(only_sold).alias("piezas_sin_compra"),
                                               F.count_if(only_bought).alias("piezas_sin_venta"))
         changelog.write_changes(counts, counts_path, batch_id, ["folio"])
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            changelog.compact(spark, items_path, item_schema, ITEM_KEYS, ["folio"], batch_id)
+            changelog.compact(spark, counts_path, count_schema, ["folio"], ["folio"], batch_id)
 
     run_to_end(flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                .foreachBatch(store))

@@ -88,3 +88,17 @@ def test_summary_and_unmatched_parts_follow_late_rows(spark):
               _run(spark, sheets.maintain_unmatched_parts).collect()}
     # Order 1's bujia was unmatched after export 3 and matched by export 4, so order 1 drops out.
     assert counts == {"2": (1, 0)}
+
+
+def test_compacted_state_gives_the_same_tables(spark):
+    from functools import partial
+    plain = {r["folio"]: tuple(r) for r in _run(spark, sheets.maintain_order_summary).collect()}
+    compacted = {r["folio"]: tuple(r) for r in
+                 _run(spark, partial(sheets.maintain_order_summary, compact_every=1)).collect()}
+    assert compacted == plain
+    counts = {r["folio"]: tuple(r) for r in
+              _run(spark, partial(sheets.maintain_unmatched_parts, compact_every=2)).collect()}
+    assert counts == {"2": ("2", 1, 0)}
+    days = {r["day"]: tuple(r) for r in
+            _run(spark, partial(sheets.daily_revenue_watermarked, compact_every=1)).collect()}
+    assert sorted(days) == [date(2025, 2, 18), date(2025, 3, 1), date(2025, 3, 20)]
