@@ -305,3 +305,7 @@ def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def order_margin_model(spark: SparkSession, root: str) -> DataFrame:
     return models.order_margin_model(ledger_core(spark, root))
+
+
+def customer_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segment_profiles(ledger_core(spark, root))
