@@ -3,24 +3,30 @@
 Spark has no Unicode decomposition function, so the key is computed in an
 Arrow-batched pandas UDF.  Callers apply it after aggregating to distinct
 values, so Python sees each spelling once per group rather than once per line.
+The UDF is built inside a function so its code travels with the task: Python
+workers do not need this package installed.
 """
 
-import unicodedata
-
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _key(value):
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-    return " ".join(stripped.lower().split())
+def _name_key_udf():
+    def keys(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value):
+            decomposed = unicodedata.normalize("NFD", value)
+            stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+            return " ".join(stripped.lower().split())
+
+        return names.map(one, na_action="ignore")
+
+    return F.pandas_udf(keys, StringType())
 
 
-@F.pandas_udf(StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key(col) -> Column:
     """NFD-decompose, drop combining marks, lower-case, strip, collapse inner whitespace."""
-    return names.map(_key, na_action="ignore")
+    return _name_key_udf()(F.col(col) if isinstance(col, str) else col)
