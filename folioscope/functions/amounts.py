@@ -44,6 +44,11 @@ def clean_amount(col) -> Column:
     return F.when(text.rlike(_DECIMAL_LITERAL), text.try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
 
 
+def clean_amounts(df, col: str = "monto"):
+    """``df`` with ``col`` typed by :func:`clean_amount`; blank or unparseable cells become NULL."""
+    return df.withColumn(col, clean_amount(col))
+
+
 def is_blank(col) -> Column:
     """True for NULL or whitespace-only text."""
     c = F.col(col) if isinstance(col, str) else col

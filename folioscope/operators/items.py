@@ -94,6 +94,23 @@ def item_reconciliation(core: DataFrame) -> DataFrame:
     return item_sides(core).select(*KEY, F.inline(rows))
 
 
+def reconcile_parts(core: DataFrame) -> DataFrame:
+    """Same as :func:`item_reconciliation`: each item's revenue and cost, one-sided items kept."""
+    return item_reconciliation(core)
+
+
+def count_sold_not_purchased(core: DataFrame) -> DataFrame:
+    """Per order, the number of distinct items sold without a matching purchase; zero orders absent."""
+    return (item_sides(core).filter(unmatched_sold()).groupBy("folio")
+            .agg(F.count(F.lit(1)).alias("piezas_sin_compra")))
+
+
+def count_purchased_not_sold(core: DataFrame) -> DataFrame:
+    """Per order, the number of distinct items bought without a matching sale; zero orders absent."""
+    return (item_sides(core).filter(unmatched_bought()).groupBy("folio")
+            .agg(F.count(F.lit(1)).alias("piezas_sin_venta")))
+
+
 def count_unmatched(sides: DataFrame) -> DataFrame:
     """Per folio, the number of unmatched sold and bought items (zero counts kept)."""
     return sides.groupBy("folio").agg(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.config import LABOR, LABOR_RATE, PART, PURCHASE, SALE
+from folioscope.sources.layers import publish_view
 
 _SUMMARY_TEMPLATE = """
 WITH lines AS (
@@ -128,8 +129,7 @@ def sort_orders(summary: DataFrame) -> DataFrame:
 def publish_summary_view(spark: SparkSession, core_table: str, view: str,
                          rate: Decimal = LABOR_RATE) -> DataFrame:
     """Store ``view`` as a catalog view that recomputes the summary from ``core_table`` on read."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS " + summary_sql(rate).replace("{core}", core_table))
-    return spark.table(view)
+    return publish_view(spark, view, summary_sql(rate).replace("{core}", core_table))
 
 
 # Reference SQL (DuckDB dialect) for the order summary over a ``ledger_core``
