@@ -146,7 +146,7 @@ def _items_of_touched_orders(spark: SparkSession, batch: DataFrame, items_path:
     return items.join(folios, items["folio"].eqNullSafe(folios["folio"]), "left_semi")
 
 
-def _item_schema(spark: SparkSession) -> StructType:
+def _item_schema() -> StructType:
     return StructType.fromDDL(
         "folio string, descripcion string, v decimal(28,2), c decimal(28,2), l decimal(28,2), "
         "sold boolean, bought boolean, fecha_inicio date, fecha_fin date, "
@@ -166,7 +166,7 @@ def maintain_order_summary(stream: DataFrame, state_path: str, checkpoint: str,
     spark = stream.sparkSession
     items = item_totals(sheet_typed_rows(stream))
     items_path, summary_path = f"{state_path}/items", f"{state_path}/summary"
-    item_schema = _item_schema(spark)
+    item_schema = _item_schema()
     summary_schema = summary_from_items(spark.createDataFrame([], item_schema), rate).schema
 
     def store(batch: DataFrame, batch_id: int) -> None:
