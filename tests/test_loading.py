@@ -269,3 +269,20 @@ def test_run_pipeline_rejects_a_tab_with_a_bad_amount(spark):
     result = pipeline.run_pipeline(spark, workbook, "ventas", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert result.rows_written == 0
     assert result.grid.count() == 0
+
+
+def test_named_operators_for_lines_amounts_and_appends(spark, fresh_raw):
+    from folioscope.functions.amounts import clean_amounts
+    from folioscope.functions.labels import filter_lines
+    raw = raw_frame(spark, [
+        ("2025-01-05", "1", "Ana", "Sedan", "Luis", "venta", "Refaccion", "filtro", "$1,000.00"),
+        ("2025-01-05", "1", "Ana", "Sedan", "Luis", "VENTA ", "REFACCION", "filtro", "12 MXN"),
+    ])
+    assert [r["monto"] for r in clean_amounts(raw).collect()] == [Decimal("1000.00"), None]
+    assert filter_lines(raw, "REFACCION", "VENTA").count() == 1
+    layers.append_raw(raw, RAW_TABLE)
+    layers.append_raw(raw, RAW_TABLE)
+    assert spark.table(RAW_TABLE).count() == 4
+    sheet = _sheet(spark, [tuple(r) for r in raw.collect()])
+    ingest.append_raw_validated(sheet, RAW_TABLE, export_col=None)
+    assert spark.table(RAW_TABLE).count() == 4
