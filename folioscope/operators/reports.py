@@ -11,7 +11,7 @@ months); ordering that could concentrate a large group uses
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.functions.labels import is_billed, is_part_purchase, is_part_sale
+from folioscope.functions.labels import is_billed, is_labor_sale, is_part_purchase, is_part_sale
 from folioscope.functions.measures import guarded_ratio
 from folioscope.operators.items import item_sides, unmatched_bought, unmatched_sold
 from folioscope.operators.positions import positions
@@ -499,3 +499,30 @@ SELECT mecanico, CAST(day AS DATE) AS day, count(*) AS open_orders
 FROM v, LATERAL unnest(generate_series(fecha_inicio, fecha_fin, INTERVAL 1 DAY)) AS t(day)
 GROUP BY 1, 2
 """
+
+
+def mechanic_weekly_load(core: DataFrame) -> DataFrame:
+    """Per mechanic and week: labor billed, and average and peak open orders, to balance workloads.
+
+    Open orders come from :func:`open_orders_by_day` (an order belongs to its
+    greatest mechanic name); labor comes from the order lines each mechanic
+    is named on (lines without a folio count nowhere, as in the summary).
+    Weeks start on Monday.
+    """
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    load = open_orders_by_day(core).groupBy("mecanico", week.alias("week")).agg(
+        (F.sum("open_orders") / F.lit(7.0)).alias("avg_open_orders"),
+        F.max("open_orders").alias("peak_open_orders"),
+    )
+    labor = (
+        core.filter(F.col("mecanico").isNotNull() & F.col("fecha").isNotNull() & F.col("folio").isNotNull()
+                    & is_labor_sale())
+        .groupBy("mecanico", F.date_trunc("week", F.col("fecha")).cast("date").alias("week"))
+        .agg(F.coalesce(F.sum("monto"), F.lit(0)).cast(MONEY).alias("labor_revenue"))
+    )
+    return load.join(labor, ["mecanico", "week"], "full").select(
+        "mecanico", "week",
+        F.coalesce(F.col("labor_revenue"), F.lit(0).cast(MONEY)).alias("labor_revenue"),
+        F.coalesce(F.col("avg_open_orders"), F.lit(0.0)).alias("avg_open_orders"),
+        F.coalesce(F.col("peak_open_orders"), F.lit(0)).cast("bigint").alias("peak_open_orders"),
+    )

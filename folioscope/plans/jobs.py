@@ -309,3 +309,7 @@ def order_margin_model(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segment_profiles(ledger_core(spark, root))
+
+
+def mechanic_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mechanic_weekly_load(ledger_core(spark, root))
