@@ -1,16 +1,42 @@
 """Each operator applied to the tables of a dataset folder, with results as ids and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.llm.decontamination import find_benchmark_text
 from folioscope.llm.line_dedup import drop_repeated_lines
+from folioscope.llm.toxicity import fit_toxicity
+
+#: Documents that score at least this count as toxic.
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """A third of all documents, by a checksum of their ids, whose labels no model may learn."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from each document because other documents hold them too."""
     kept = drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document, by a model that has not seen the held-out third."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = fit_toxicity(*(t.filter(~_held_out()) for t in (documents, labels)))
+    return documents.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is benchmark text, and whether that is too much."""
+    found = find_benchmark_text(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.item_ids", ",").cast("binary"), 256).alias("items_sha256"), "found.contaminated")
