@@ -6,48 +6,48 @@ from pyspark.sql import functions as F
 from folioscope.config import COUNTER_FOLIO
 from folioscope.functions.amounts import is_blank
 from folioscope.functions.text import name_key
+from folioscope.session import stored
 
 
 def _node(kind: str, col: str) -> F.Column:
     return F.concat(F.lit(kind + ":"), F.col(col))
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and checksum of a set of edges: equal sets have equal fingerprints."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``.  Alternates the
-    large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014), which converge in a logarithmic number of
-    rounds; each step is one aggregation and one join, and the edge set is
-    checkpointed after every round to cut lineage.  Returns ``node``, ``component``.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type.  Alternates
+    the large-star and small-star steps (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) until nothing changes, which takes a logarithmic
+    number of rounds.  Every edge is kept once, from its larger to its smaller
+    node.  Returns ``node``, ``component``; edges from a node to itself, or with
+    a NULL end, are ignored.
     """
-    current = _symmetric(edges.filter(F.col("src") != F.col("dst"))).checkpoint(eager=True)
-    converged = False
-    for _ in range(max_rounds):
-        # Large star: every neighbour larger than u links to the smallest node around u.
-        around = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-        large = current.filter(F.col("dst") > F.col("src")).join(around, "src").select(
-            F.col("dst").alias("src"), F.col("m").alias("dst"))
-        large = _symmetric(large.filter(F.col("src") != F.col("dst"))).checkpoint(eager=True)
-        # Small star: u and its smaller neighbours link to the smallest of them.
-        lower = large.filter(F.col("dst") < F.col("src"))
-        low_min = lower.groupBy("src").agg(F.min("dst").alias("m"))
-        small = lower.join(low_min, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
-            low_min.select("src", F.col("m").alias("dst")))
-        small = _symmetric(small.filter(F.col("src") != F.col("dst"))).checkpoint(eager=True)
-        changed = not (small.exceptAll(current).isEmpty() and current.exceptAll(small).isEmpty())
-        current = small
-        if not changed:
-            converged = True
-            break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
-    labels = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
-    return labels.select(F.col("src").alias("node"), "component")
+    current = stored(edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "edges")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        # Large star: all larger neighbours of a node link to the smallest node around it.
+        around = stored(current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                        .groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+                        .select(F.col("src").alias("dst"), "low"), "around")
+        large = current.join(around, "dst").select("src", F.col("low").alias("dst")).distinct()
+        # Small star: a node and its smaller neighbours link to the smallest of them.
+        large = stored(large, "edges")
+        low = stored(large.groupBy("src").agg(F.min("dst").alias("low")), "around")
+        current = stored(
+            large.join(low, "src").filter(F.col("dst") != F.col("low"))
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+            .unionByName(low.select("src", F.col("low").alias("dst"))).distinct(), "edges")
+        before, now = now, _fingerprint(current)
+    roots = current.select(F.col("dst").alias("node")).distinct()
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node")))
 
 
 def customer_vehicle_links(core: DataFrame, exclude_folio: str = COUNTER_FOLIO) -> DataFrame:
