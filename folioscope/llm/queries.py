@@ -1,14 +1,20 @@
 """Each operator applied to the tables of a dataset folder, with results as ids and digests."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.llm.decontamination import find_benchmark_text
 from folioscope.llm.line_dedup import drop_repeated_lines
-from folioscope.llm.toxicity import fit_toxicity
+from folioscope.llm.near_duplicates import near_duplicate_groups
+from folioscope.llm.packing import pack_documents
+from folioscope.llm.toxicity import ToxicityModel, fit_toxicity
 
 #: Documents that score at least this count as toxic.
 TOXIC = 0.7
+#: The file, among those in the folder TOKENIZER_DIR, that documents are packed with.
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,10 +32,15 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learned without the held-out third of the documents."""
+    return fit_toxicity(documents.filter(~_held_out()), labels.filter(~_held_out()))
+
+
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for each document, by a model that has not seen the held-out third."""
-    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    model = fit_toxicity(*(t.filter(~_held_out()) for t in (documents, labels)))
+    documents = _table(spark, root, "documents")
+    model = toxicity_model(documents, _table(spark, root, "labels"))
     return documents.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC).cast("int"))
 
@@ -40,3 +51,13 @@ def decontamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.item_ids", ",").cast("binary"), 256).alias("items_sha256"), "found.contaminated")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it stands for it."""
+    return near_duplicate_groups(_table(spark, root, "documents"))
+
+
+def packing(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return pack_documents(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")

@@ -3,27 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.session import run_folder
+from folioscope.session import stored
 
 # An explicit broadcast is used only for id sets up to this many rows (16 bytes each).
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def only_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``ids``, or with "left_anti" the others.
 
-    Later jobs start from these files, so a lost executor costs a task, not
-    the work before it, and adaptive execution can split hot join keys.
+    ``ids`` is broadcast when it is small enough.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``ids``; broadcast when ``ids`` is small enough."""
     small = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    return df.join(F.broadcast(ids) if small else ids, column, how)
 
 
 def numbered(df: DataFrame, keys: list[str | Column], name: str = "position") -> DataFrame:
