@@ -7,7 +7,6 @@ place from its number.
 """
 
 import json
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,13 +19,8 @@ from pyspark.sql import functions as F
 from folioscope.llm.tables import numbered
 from folioscope.session import stored
 
-#: How byte-level BPE splits text before merging, for texts without UNUSUAL characters.
-SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: The same by Unicode categories, as the tokenizer files state it.
+#: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that Python's classes may sort otherwise than PATTERN does.
-UNUSUAL = re.compile("[^\t\n\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-‧]")
-
 
 def _encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer in a byte-level BPE file of the tokenizers library."""
@@ -40,25 +34,6 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-class _Known(dict):
-    """Token ids, as little-endian 32-bit numbers, of the splits met so far."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
-        self.encoding = encoding
-
-    def __missing__(self, split: str) -> bytes:
-        if len(self) > 300_000:
-            self.clear()
-        self[split] = ids = np.array(self.encoding.encode_ordinary(split), "<u4").tobytes()
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        if UNUSUAL.search(text) or any(s in text for s in self.encoding.special_tokens_set):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
-
-
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                  doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Each document's tokens and ``end_id``, cut into pieces of at most ``capacity``.
@@ -74,11 +49,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
 
     @F.arrow_udf("array<struct<start: long, length: long, ids_crc32: long" + ", ids: binary" * keep_ids + ">>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _Known(_encoding(tokenizer))
+        encoding = _encoding(tokenizer)
         for texts in batches:
             rows = []
             for t in texts.to_pylist():
-                ids = known.ids(t or "") + end
+                ids = encoding.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows.append([(a, b - a, zlib.crc32(ids[4 * a:4 * b]), *[ids[4 * a:4 * b]] * keep_ids)
