@@ -24,6 +24,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
 #: Buckets up to this size compare all their pairs.
 SMALL = 12
+#: How many further centres a larger bucket tries before its documents are bucketed anew.
+CENTRES = 3
 _RANDOM = np.random.default_rng(7)
 _MULTIPLIERS = _RANDOM.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = _RANDOM.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,6 +120,25 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
         F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
 
 
+def _labels(links: list[DataFrame]) -> DataFrame:
+    """``id, component`` of all linked documents."""
+    return stored(connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "id"), "labels")
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets whose members ``id, key, last`` are in several components, and those members.
+
+    Each bucket gets a ``centre``, another one each ``turn``.
+    """
+    members = members.select("id", "key", "last").join(labels, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    buckets = stored(members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("centre"),
+    ).filter("low <> high").select("key", "centre"), "unsettled")
+    return buckets, stored(members.join(buckets, "key"), "members")
+
+
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
@@ -127,9 +148,9 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     links lead to; that document is ``kept``.
 
     Documents with equal sets count as one.  A bucket of a few documents compares
-    all its pairs.  In a larger one all compare with one centre, and if that does
-    not bring them into one component, its documents are bucketed again by each
-    further band, so that a true link meets again in ever smaller buckets; after
+    all its pairs.  In a larger one all compare with one centre, and those left
+    apart with a few others.  If that does not bring them into one component, the
+    bucket's documents are bucketed again by each further band, so that a true link meets again in ever smaller buckets; after
     two such steps the pairs that are still apart are all compared.
 
     NULL, empty and blank texts have no runs and stay alone, as do rows with a
@@ -166,15 +187,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             F.col("x.id") < F.col("y.id")) & apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         pairs = pairs.unionByName(large.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")))
         found.append(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent))
-        labels = stored(connected_components(reduce(DataFrame.unionByName, found)).withColumnRenamed("node", "id"), "labels")
+        labels = _labels(found)
         if depth == 2:
             break
-        of = large.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        unsettled = stored(of.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                           .filter("low <> high").select("key"), "unsettled")
+        for turn in range(CENTRES):
+            unsettled, large = _unsettled(large, labels, turn)
+            if unsettled.isEmpty():
+                break
+            # Documents that the first centre left apart mostly link to another one.
+            pairs = large.filter("component <> centre.component").select(
+                F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+            found.append(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent))
+            labels = _labels(found)
+        unsettled, large = _unsettled(large, labels, CENTRES)
         if unsettled.isEmpty():
             break
-        again = large.join(unsettled, "key", "left_semi").select("id", "key", "last").join(sets.select("id", "bands"), "id")
+        again = large.select("id", "key", "last").join(sets.select("id", "bands"), "id")
         bucketed = stored(members(again, F.col("key"), F.col("last")), "members")
 
     grouped = sets.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
