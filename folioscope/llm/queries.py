@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.decontamination import find_benchmark_text
 from folioscope.llm.line_dedup import drop_repeated_lines
+from folioscope.llm.lm_scoring import cross_entropy_difference
 from folioscope.llm.near_duplicates import near_duplicate_groups
+from folioscope.llm.neighbours import nearest_neighbours
 from folioscope.llm.packing import pack_documents
+from folioscope.llm.secret_scan import find_secrets, spans_text
+from folioscope.llm.sharding import hilbert_shards
 from folioscope.llm.toxicity import ToxicityModel, fit_toxicity
+from folioscope.llm.url_filter import judge_urls
 
 #: Documents that score at least this count as toxic.
 TOXIC = 0.7
 #: The file, among those in the folder TOKENIZER_DIR, that documents are packed with.
 TOKENIZER = "byte_bpe_50k.json"
+#: Hosts and paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +68,38 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def packing(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return pack_documents(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+
+
+def sharding(spark: SparkSession, root: str) -> DataFrame:
+    """Eight equally long shards of documents, sorted along a curve through source, language and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = _table(spark, root, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    shards = hilbert_shards(rows, ["source", "lang", "size"], ["doc_id", "text_crc32"], 8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def url_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page is allowed, by rule or by the look of its url."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each form every document holds, and where secrets stand."""
+    found = find_secrets(_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans_text("known").cast("binary"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each document resembles the ones labelled good than the whole corpus."""
+    good = _table(spark, root, "labels").filter("quality = 1").select("doc_id")
+    return cross_entropy_difference(_table(spark, root, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -9,13 +9,14 @@ from folioscope.session import stored
 BROADCAST_ROWS = 1_000_000
 
 
-def only_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``ids``, or with "left_anti" the others.
+def sized(ids: DataFrame) -> DataFrame:
+    """``ids``, marked to be broadcast in a join if it has few enough rows."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
 
-    ``ids`` is broadcast when it is small enough.
-    """
-    small = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(ids) if small else ids, column, how)
+
+def only_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``ids``, or with "left_anti" the others."""
+    return df.join(sized(ids), column, how)
 
 
 def numbered(df: DataFrame, keys: list[str | Column], name: str = "position") -> DataFrame:
