@@ -12,6 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.llm.tables import sized
+from folioscope.session import stored
+
 #: Maps bytes so that split() gives lower-case words of letters and digits.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Lifts word shares, which are small, to a range where learning is quick.
@@ -87,28 +90,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
 
     ids = chosen(known.filter(F.col(toxic) == 1), 1, max_toxic).unionByName(chosen(documents, 0, max_unlabelled))
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(ids), "id").select("kind", _word_shares("text").alias("found")).select(
-        "kind", "found.*").toArrow()
-    sizes = rows["words"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    weights, bias = _minimise(
-        rows["kind"].to_numpy() == 1, np.repeat(np.arange(len(sizes)), sizes),
-        rows["words"].combine_chunks().flatten().to_numpy(), rows["shares"].combine_chunks().flatten().to_numpy(), prior)
+    rows = texts.join(F.broadcast(ids), "id").select("kind", F.monotonically_increasing_id().alias("row"), _word_shares(
+        "text").alias("found"))
+    rows = stored(rows, "toxicity-sample")
+    n, n_toxic = rows.agg(F.count("kind"), F.coalesce(F.sum("kind"), F.lit(0))).first()
+    if n_toxic in (0, n):
+        return ToxicityModel({}, -30.0)
+    words = rows.select("kind", "row", F.explode(F.arrays_zip("found.words", "found.shares")).alias("found")).select(
+        "kind", "row", F.col("found.words").alias("word"), F.col("found.shares").alias("share"))
+    # A word that only toxic texts use is 1 / prior times as frequent there as in unlabelled text, which
+    # holds toxic texts as well.  Words with less than half of that, or met in few toxic texts, say little.
+    inside, outside = F.sum("kind"), F.sum(1 - F.col("kind"))
+    telling = words.groupBy("word").agg(inside.alias("inside"), outside.alias("outside")).filter(
+        (F.col("inside") >= max(3, n_toxic // 100))
+        & (F.col("inside") / n_toxic * 2 * prior >= F.col("outside") / (n - n_toxic)))
+    used = words.join(sized(stored(telling.select("word"), "telling-words")), "word").toArrow()
+    weights, bias = _minimise(*(used[c].to_numpy() for c in ("kind", "row", "word", "share")), n_toxic, n - n_toxic, prior)
     return ToxicityModel(weights, bias)
 
 
-def _minimise(toxic: np.ndarray, row: np.ndarray, word: np.ndarray, share: np.ndarray, prior: float,
-              steps: int = 400, rate: float = 0.1) -> tuple[dict[int, float], float]:
-    """Adam on the non-negative risk.  ``row, word, share`` are the entries of the texts' word shares."""
-    if not toxic.any() or toxic.all():
-        return {}, -30.0
-    # A word that only toxic texts use is 1 / prior times as frequent there as in unlabelled text, which
-    # holds toxic texts as well.  Words with less than half of that, or met in few toxic texts, say little.
+def _minimise(kind: np.ndarray, row: np.ndarray, word: np.ndarray, share: np.ndarray, n_toxic: int, n_unlabelled: int,
+              prior: float, steps: int = 400, rate: float = 0.1) -> tuple[dict[int, float], float]:
+    """Adam on the non-negative risk.
+
+    ``kind, row, word, share`` are the telling words of the texts; texts without
+    any are known by the numbers of texts of each kind.
+    """
+    _, first, row = np.unique(row, return_index=True, return_inverse=True)
+    toxic = kind[first] == 1
+    toxic = np.concatenate([toxic, np.ones(n_toxic - toxic.sum(), bool), np.zeros(n_unlabelled - (~toxic).sum(), bool)])
     names, column = np.unique(word, return_inverse=True)
-    inside, outside = (np.bincount(column[kind[row]], minlength=len(names)) for kind in (toxic, ~toxic))
-    telling = inside / toxic.sum() * 2 * prior >= outside / (~toxic).sum()
-    use = (telling & (inside >= max(3, toxic.sum() // 100)))[column]
-    names, column = np.unique(word[use], return_inverse=True)
-    row, value = row[use], share[use] * SCALE
+    value = share * SCALE
     w, mean, square = (np.zeros(len(names) + 1) for _ in range(3))
     for step in range(1, steps + 1):
         g = np.bincount(row, value * w[column], len(toxic)) + w[-1]
