@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folioscope.llm.tables import only_ids
 from folioscope.operators.graph import connected_components
@@ -59,13 +60,14 @@ def _shingles(text: bytes | None, known: dict) -> np.ndarray:
     return np.unique(runs)
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _shingle_sets(texts: pa.Array) -> pa.Array:
     known = _WordHashes()
     return pa.array([_shingles(t, known).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("struct<n_shingles: long, set_id: binary, bands: array<long>, sketch: array<long>>")
+@F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("set_id", T.BinaryType())
+             .add("bands", T.ArrayType(T.LongType())).add("sketch", T.ArrayType(T.LongType())))
 def _signatures(texts: pa.Array) -> pa.Array:
     known, sizes, names = _WordHashes(), [], []
     least = np.zeros((len(texts), BANDS * ROWS), np.uint32)

@@ -7,6 +7,7 @@ no pattern takes are those of identifiers.
 """
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,22 @@ def _evidence(samples: DataFrame) -> list[float] | None:
     counts = {(r["secret"], r["step"]): r["count"] for r in counted.groupBy("secret", "step").count().collect()}
     if len({kind for kind, _ in counts}) < 2:
         return None
-    before = {(kind, i): sum(counts.get((kind, i * SIZE + j), 0) for j in range(SIZE)) for kind in (True, False) for i in range(SIZE)}
-    chance = lambda kind, step: (counts.get((kind, step), 0) + 0.5) / (before[kind, step // SIZE] + 0.5 * SIZE)
+    before, after, kinds = defaultdict(int), defaultdict(int), defaultdict(int)
+    for (kind, step), n in counts.items():
+        before[kind, step // SIZE] += n
+        after[kind, step % SIZE] += n
+        kinds[kind, step // SIZE] += 1
+    total = {kind: sum(n for (k, _), n in before.items() if k == kind) for kind in (True, False)}
+
+    def chance(kind: bool, step: int) -> float:
+        """Of the second character after the first, or how common it is at all where the pair is rare.
+
+        Each pair gives one of its counts away, so a secret among the identifiers doesn't vouch for itself.
+        """
+        alone = (after[kind, step % SIZE] + 0.5) / (total[kind] + 0.5 * SIZE)
+        first = kind, step // SIZE
+        return (max(0, counts.get((kind, step), 0) - 1) + (5 + kinds[first]) * alone) / (before[first] + 5)
+
     return [math.log(chance(True, step) / chance(False, step)) for step in range(SIZE * SIZE)]
 
 

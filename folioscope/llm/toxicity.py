@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folioscope.llm.tables import sized
 from folioscope.session import stored
@@ -25,7 +26,7 @@ def _word(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 1
 
 
-@F.arrow_udf("struct<words: array<long>, shares: array<double>>")
+@F.arrow_udf(T.StructType().add("words", T.ArrayType(T.LongType())).add("shares", T.ArrayType(T.DoubleType())))
 def _word_shares(texts: pa.Array) -> pa.Array:
     """Each text's distinct words and their shares of all its words."""
     words, shares = [], []

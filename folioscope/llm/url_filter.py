@@ -76,4 +76,6 @@ def _best_limit(counts: list[tuple[float, bool, int]]) -> float:
     def accuracy(limit: float) -> float:
         return sum(n / total[k] for at, k, n in counts if (at >= limit) == k)
 
-    return max(sorted({at for at, _, _ in counts}, key=abs), key=accuracy) - 0.005
+    scores = sorted({at for at, _, _ in counts})
+    between = [(a + b) / 2 for a, b in zip(scores, scores[1:])]
+    return max(sorted(between, key=abs), key=accuracy, default=0.0)
