@@ -8,11 +8,8 @@ per task rather than a hot partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.config import SUMMARY_COLUMNS
 from folioscope.functions import measures
 from folioscope.functions.labels import is_labor_sale, is_part_purchase, is_part_sale
-from folioscope.operators.items import count_unmatched, item_sides
-from folioscope.operators.summary import sort_orders
 
 MONEY = measures.MONEY
 
@@ -56,39 +53,6 @@ def order_attributes(core: DataFrame) -> DataFrame:
     )
 
 
-def assemble_orders(core: DataFrame) -> DataFrame:
-    """The order summary built the long way: every order joined to its measures.
-
-    Equal-folio left joins mean the NULL folio keeps its attributes and dates
-    but gets every measure 0.  This is the join-shaped composition of the
-    blocks above; :func:`folioscope.operators.summary.order_summary` computes
-    the same rows with two aggregations and no join.
-    """
-    meta = core.groupBy("folio").agg(
-        F.max("cliente").alias("cliente"), F.max("vehiculo").alias("vehiculo"),
-        F.max("mecanico").alias("mecanico"),
-        F.min("fecha").alias("fecha_inicio"), F.max("fecha").alias("fecha_fin"),
-    )
-    unmatched = count_unmatched(item_sides(core)).withColumnsRenamed(
-        {"piezas_sin_compra": "piezas_ref_sin_compra", "piezas_sin_venta": "piezas_ref_sin_venta"}
-    )
-    joined = (
-        meta.alias("m")
-        .join(parts_by_order(core).alias("r"), F.col("m.folio") == F.col("r.folio"), "left")
-        .join(labor_by_order(core).alias("l"), F.col("m.folio") == F.col("l.folio"), "left")
-        .join(unmatched.alias("u"), F.col("m.folio") == F.col("u.folio"), "left")
-        .select("m.*", "r.venta_refacciones", "r.costo_refacciones", "l.venta_mano_obra",
-                "u.piezas_ref_sin_compra", "u.piezas_ref_sin_venta")
-    )
-    filled = measures.zero_fill(
-        joined,
-        ["venta_refacciones", "costo_refacciones", "venta_mano_obra",
-         "piezas_ref_sin_compra", "piezas_ref_sin_venta"],
-    )
-    out = measures.margin_ratio(measures.order_totals(measures.labor_split(measures.parts_margin(filled))))
-    return sort_orders(out.select(*SUMMARY_COLUMNS))
-
-
 # Reference SQL (DuckDB dialect) over a ``ledger_core`` table.
 PARTS_BY_ORDER_SQL = """
 SELECT folio,

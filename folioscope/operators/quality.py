@@ -98,7 +98,7 @@ def folio_gaps(core: DataFrame) -> DataFrame:
     """
     numbers = (
         core.select("folio")
-        .filter(F.col("folio").rlike("^[0-9]+$"))
+        .filter(F.col("folio").rlike("^[0-9]+\\z"))
         .select(F.col("folio").try_cast("decimal(38,0)").alias("n"))
         .filter(F.col("n").isNotNull())
         .distinct()
@@ -117,13 +117,15 @@ def folio_gaps(core: DataFrame) -> DataFrame:
 
 
 def item_medians(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group``: the middle value, or the mean of the two middle ones."""
+    """Exact median of ``value`` per ``group``: the middle value, or the mean of the two middle ones (``low`` and ``high``)."""
     counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = positions(values.select(group, value), [group], [value]).join(counts, group)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     middle = ranked.filter((F.col("pos") == lo) | (F.col("pos") == hi))
-    return middle.groupBy(group).agg(F.avg(F.col(value).cast("double")).alias("median"), F.first("_n").alias("lines"))
+    return middle.groupBy(group).agg(
+        F.avg(F.col(value).cast("double")).alias("median"), F.first("_n").alias("lines"),
+        F.min(value).alias("low"), F.max(value).alias("high"))
 
 
 def price_outliers(core: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:
@@ -135,8 +137,10 @@ def price_outliers(core: DataFrame, factor: int = 10, min_lines: int = 5) -> Dat
     medians = item_medians(sales, "descripcion", "monto").filter(F.col("lines") >= min_lines)
     m = F.col("median_monto")
     return (
-        sales.join(medians.select("descripcion", F.col("median").alias("median_monto")), "descripcion")
-        .filter((F.col("monto") > m * factor) | (F.col("monto") < m / factor))
+        sales.join(medians.select("descripcion", "low", "high", F.col("median").alias("median_monto")), "descripcion")
+        # Twice the median as a decimal: a price of exactly ``factor`` medians must not count.
+        .filter((2 * F.col("monto") > factor * (F.col("low") + F.col("high")))
+                | (2 * factor * F.col("monto") < F.col("low") + F.col("high")))
         .select("folio", "fecha", "descripcion", "monto", "median_monto",
                 (F.col("monto").cast("double") / m).alias("ratio"))
     )

@@ -132,71 +132,6 @@ def publish_summary_view(spark: SparkSession, core_table: str, view: str,
     return publish_view(spark, view, summary_sql(rate).replace("{core}", core_table))
 
 
-# Reference SQL (DuckDB dialect) for the order summary over a ``ledger_core``
-# table, written the long way: item totals per side, NOT EXISTS for unmatched
-# items, and left joins onto the order list.  Tests compare the Spark plan with it.
-ORDER_SUMMARY_SQL = """
-WITH sales AS (
-  SELECT folio, descripcion, sum(monto) AS amount FROM ledger_core
-  WHERE upper(concepto) = 'REFACCION' AND upper(movimiento) = 'VENTA'
-  GROUP BY folio, descripcion
-), buys AS (
-  SELECT folio, descripcion, sum(monto) AS amount FROM ledger_core
-  WHERE upper(concepto) = 'REFACCION' AND upper(movimiento) = 'COMPRA'
-  GROUP BY folio, descripcion
-), sold_only AS (
-  SELECT s.folio, count(*) AS n FROM sales s
-  WHERE NOT EXISTS (SELECT 1 FROM buys b WHERE b.folio = s.folio AND b.descripcion = s.descripcion)
-  GROUP BY s.folio
-), bought_only AS (
-  SELECT b.folio, count(*) AS n FROM buys b
-  WHERE NOT EXISTS (SELECT 1 FROM sales s WHERE b.folio = s.folio AND b.descripcion = s.descripcion)
-  GROUP BY b.folio
-), parts AS (
-  SELECT folio, sum(v) AS v, sum(c) AS c FROM (
-    SELECT folio, amount AS v, NULL AS c FROM sales
-    UNION ALL SELECT folio, NULL, amount FROM buys) GROUP BY folio
-), labor AS (
-  SELECT folio, sum(CASE WHEN upper(concepto) = 'MANO DE OBRA' AND upper(movimiento) = 'VENTA'
-                         THEN monto ELSE 0 END) AS l
-  FROM ledger_core GROUP BY folio
-), meta AS (
-  SELECT folio, max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico,
-         min(fecha) AS fecha_inicio, max(fecha) AS fecha_fin
-  FROM ledger_core GROUP BY folio
-), o AS (
-  SELECT m.*, coalesce(p.v, 0) AS v, coalesce(p.c, 0) AS c, coalesce(l.l, 0) AS l,
-         coalesce(so.n, 0) AS n_sold, coalesce(bo.n, 0) AS n_bought
-  FROM meta m
-  LEFT JOIN parts p ON p.folio = m.folio
-  LEFT JOIN labor l ON l.folio = m.folio
-  LEFT JOIN sold_only so ON so.folio = m.folio
-  LEFT JOIN bought_only bo ON bo.folio = m.folio
-)
-SELECT folio, cliente, vehiculo, mecanico, fecha_inicio, fecha_fin,
-       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,
-       CAST(c AS DECIMAL(38,2)) AS costo_refacciones,
-       CAST(v - c AS DECIMAL(38,2)) AS utilidad_refacciones,
-       CAST(l AS DECIMAL(38,2)) AS venta_mano_obra,
-       CAST(l * 0.30 AS DECIMAL(38,4)) AS pago_mecanico,
-       CAST(l * 0.70 AS DECIMAL(38,4)) AS utilidad_mano_obra,
-       CAST(v + l AS DECIMAL(38,2)) AS total_venta,
-       CAST(c + l * 0.30 AS DECIMAL(38,4)) AS total_costos,
-       CAST(v - c + l * 0.70 AS DECIMAL(38,4)) AS utilidad_total,
-       CASE WHEN v + l > 0 THEN CAST(v - c + l * 0.70 AS DOUBLE) / CAST(v + l AS DOUBLE)
-            ELSE 0.0 END AS pct_utilidad,
-       CAST(n_sold AS BIGINT) AS piezas_ref_sin_compra,
-       CAST(n_bought AS BIGINT) AS piezas_ref_sin_venta
-FROM o
-ORDER BY fecha_inicio NULLS LAST, folio NULLS LAST
-"""
-
-ORDER_SUMMARY_BILLED_SQL = ORDER_SUMMARY_SQL.replace(
-    "       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
-    "       CAST(v + l AS DECIMAL(38,2)) AS total_cobrado_cliente,\n       CAST(v AS DECIMAL(38,2)) AS venta_refacciones,",
-)
-
-
 def item_totals(core: DataFrame) -> DataFrame:
     """Per ``(folio, descripcion)``: side sums, side flags, date range and name maxima.
 

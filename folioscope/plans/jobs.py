@@ -22,15 +22,13 @@ log = logging.getLogger("folioscope")
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The summary, published as the mart view over a core table at the dataset's typed ledger.
+    """The summary, published as the mart view over the dataset's typed ledger.
 
     Only catalog entries are written: the namespaces (in the session's
-    warehouse if new), an external core table over the input and the view.
+    warehouse if new) and the view, which reads the input files.
     """
     create_layers(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {CORE_TABLE}")
-    spark.sql(f"CREATE TABLE {CORE_TABLE} USING parquet LOCATION '{table_path(root, 'ledger_core')}'")
-    return summary.publish_summary_view(spark, CORE_TABLE, SUMMARY_VIEW)
+    return summary.publish_summary_view(spark, f"parquet.`{table_path(root, 'ledger_core')}`", SUMMARY_VIEW)
 
 
 def order_summary_billed(spark: SparkSession, root: str) -> DataFrame:

@@ -266,9 +266,18 @@ def test_run_pipeline_from_a_workbook_tab(spark):
 def test_run_pipeline_rejects_a_tab_with_a_bad_amount(spark):
     workbook = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write_csv(f"{workbook}/ventas", "part-1.csv", SHEET_CSV + "2025-01-07,008,Eva,Van,Raul,VENTA,REFACCION,x,12 MXN,\n")
-    result = pipeline.run_pipeline(spark, workbook, "ventas", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert result.rows_written == 0
-    assert result.grid.count() == 0
+    good = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_csv(f"{good}/ventas", "part-1.csv", SHEET_CSV)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = pipeline.run_pipeline(spark, good, "ventas", root).report_path
+    rows, text = spark.table(RAW_TABLE).count(), _read_report(report)
+    with pytest.raises(ValueError):
+        pipeline.run_pipeline(spark, workbook, "ventas", root)
+    assert spark.table(RAW_TABLE).count() == rows
+    assert _read_report(report) == text
+    # A further good run appends its rows and replaces the report.
+    assert pipeline.run_pipeline(spark, good, "ventas", root).rows_written == 1
+    assert spark.table(RAW_TABLE).count() == 2 * rows
 
 
 def test_named_operators_for_lines_amounts_and_appends(spark, fresh_raw):
