@@ -25,8 +25,10 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
 #: Buckets up to this size compare all their pairs.
 SMALL = 12
-#: How many further centres a larger bucket tries before its documents are bucketed anew.
-CENTRES = 3
+#: Minima of the keys by which all pairs of a group are told apart from those of other groups.
+MARKS = 16
+#: Counters for how often runs occur; several runs may share one.
+COUNTERS = 1 << 18
 _RANDOM = np.random.default_rng(7)
 _MULTIPLIERS = _RANDOM.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = _RANDOM.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,18 +129,74 @@ def _labels(links: list[DataFrame]) -> DataFrame:
     return stored(connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "id"), "labels")
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets whose members ``id, key, last`` are in several components, and those members.
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _counters(texts: pa.Array) -> pa.Array:
+    known = _WordHashes()
+    return pa.array([(_shingles(t, known) % np.uint64(COUNTERS)).astype(np.int32) for t in texts.to_pylist()],
+                    pa.list_(pa.int32()))
+
 
-    Each bucket gets a ``centre``, another one each ``turn``.
+def _rarest_runs(texts: DataFrame, percent: int) -> DataFrame:
+    """``id, key`` for so many of each text's rarest runs that linked texts share at least one.
+
+    A set that has ``percent`` percent in common with another one misses at most the
+    rest of its own runs, in whichever order all texts sort them.  With rare runs first,
+    a passage that many otherwise different texts quote brings none of them together.
     """
-    members = members.select("id", "key", "last").join(labels, "id", "left").withColumn(
+    counted = texts.select(F.explode(_counters("text")).alias("counter")).groupBy("counter").count().toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"]] = counted["count"]
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rarest(batch: pa.Array) -> pa.Array:
+        known, found = _WordHashes(), []
+        for text in batch.to_pylist():
+            runs = _shingles(text, known)
+            order = np.lexsort((runs, shared.value[runs % np.uint64(COUNTERS)]))
+            found.append(runs[order[:len(runs) - (percent * len(runs) + 99) // 100 + 1]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return texts.select("id", F.explode(rarest("text")).alias("key"))
+
+
+def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, key, component``; a document without links is its own component."""
+    return members.select("id", "key").join(labels, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    buckets = stored(members.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
+
+
+def _unsettled(members: DataFrame, turn: int) -> DataFrame:
+    """The ``members`` (``id, key, component``) of groups that span several components.
+
+    Each group gets its size ``n`` and a ``centre``, another one each ``turn``.
+    """
+    groups = stored(members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
         F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("centre"),
-    ).filter("low <> high").select("key", "centre"), "unsettled")
-    return buckets, stored(members.join(buckets, "key"), "members")
+    ).filter("low <> high").select("key", "n", "centre"), "groups")
+    return stored(members.join(groups, "key"), "members")
+
+
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` within a group whose documents are in different components.
+
+    Two documents that meet under many keys are mostly paired once: where the minima of
+    their keys, one for each remainder by MARKS, agree, only the first such key pairs them.
+    """
+    marks = members.groupBy("id").agg(F.array(*(
+        F.min(F.when(F.pmod("key", F.lit(MARKS)) == i, F.col("key"))) for i in range(MARKS))).alias("marks"))
+    few = members.select("key", "id", "component").join(marks, "id")
+    agreed = F.filter(F.zip_with("x.marks", "y.marks", lambda a, b: F.when(a == b, a)), lambda a: a.isNotNull())
+    once = F.coalesce(F.get(agreed, F.lit(0)), F.col("x.key")) == F.col("x.key")
+    return few.alias("x").join(few.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (
+        F.col("x.component") != F.col("y.component")) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _pairs_with_centre(members: DataFrame) -> DataFrame:
+    """``a, b``: each document with its group's centre, unless they are in one component."""
+    return members.filter("component <> centre.component").select(
+        F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -151,9 +209,9 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
     Documents with equal sets count as one.  A bucket of a few documents compares
     all its pairs.  In a larger one all compare with one centre, and those left
-    apart with a few others.  If that does not bring them into one component, the
-    bucket's documents are bucketed again by each further band, so that a true link meets again in ever smaller buckets; after
-    two such steps the pairs that are still apart are all compared.
+    apart with others, for as long as that settles a tenth of them.  What is still
+    in several components then meets by its rarest runs, of which linked documents
+    share at least one, and is compared in all pairs that are apart.
 
     NULL, empty and blank texts have no runs and stay alone, as do rows with a
     NULL id, whose component is NULL.  Rows that share an id count as one document.
@@ -164,48 +222,32 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     sets = stored(named.groupBy("set_id").agg(
         F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")), "sets")
     sketches = sets.select("id", "sketch")
-
-    def members(source: DataFrame, key: Column, last: Column) -> DataFrame:
-        """``id, key, last`` for each band after ``last``."""
-        further = F.posexplode("bands").alias("last", "band")
-        return source.select("id", key.alias("old"), last.alias("before"), further).filter("last > before").select(
-            "id", F.xxhash64("old", "band").alias("key"), "last")
-
     found: list[DataFrame] = []
-    bucketed = members(sets, F.lit(0), F.lit(-1))
-    labels = None
-    for depth in range(3):
-        counts = bucketed.groupBy("key").agg(F.count("id").alias("n"), F.min("id").alias("centre"))
-        shared = stored(counts.filter("n > 1"), "buckets")
-        bucketed = stored(bucketed.join(shared, "key"), "members")
-        large = bucketed.filter((F.col("n") > SMALL) if depth < 2 else F.lit(False))
-        few = bucketed.filter((F.col("n") <= SMALL) if depth < 2 else F.lit(True)).select("key", "id")
-        if labels is not None:
-            few = few.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            apart = F.col("x.component") != F.col("y.component")
-        else:
-            apart = F.lit(True)
-        pairs = few.alias("x").join(few.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-            F.col("x.id") < F.col("y.id")) & apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        pairs = pairs.unionByName(large.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The components once the true links among ``pairs`` are added."""
         found.append(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent))
-        labels = _labels(found)
-        if depth == 2:
-            break
-        for turn in range(CENTRES):
-            unsettled, large = _unsettled(large, labels, turn)
-            if unsettled.isEmpty():
-                break
-            # Documents that the first centre left apart mostly link to another one.
-            pairs = large.filter("component <> centre.component").select(
-                F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-            found.append(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent))
-            labels = _labels(found)
-        unsettled, large = _unsettled(large, labels, CENTRES)
-        if unsettled.isEmpty():
-            break
-        again = large.select("id", "key", "last").join(sets.select("id", "bands"), "id")
-        bucketed = stored(members(again, F.col("key"), F.col("last")), "members")
+        return _labels(found)
+
+    members = _unsettled(sets.select("id", F.explode("bands").alias("key"), F.col("id").alias("component")), 0)
+    apart = members.filter(F.col("n") > SMALL)
+    labels = linked(_pairs_apart(members.filter(F.col("n") <= SMALL)).unionByName(_pairs_with_centre(apart)))
+    before, turn = None, 1
+    while (left := (apart := _unsettled(_with_component(apart, labels), turn)).count()) and (
+            before is None or left < 0.9 * before):
+        # Documents that the first centre left apart mostly link to another one.
+        labels = linked(_pairs_with_centre(apart))
+        before, turn = left, turn + 1
+    if left:
+        ids = stored(apart.select("id").distinct(), "apart")
+        runs = _rarest_runs(stored(only_ids(texts, ids, "id"), "apart-texts"), percent)
+        runs = stored(_with_component(runs, labels), "rarest-runs")
+        # Copies share many runs: of those that occur in the same documents one is enough.
+        keys = runs.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
+            F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
+        ).filter("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
+        labels = linked(_pairs_apart(stored(runs.join(stored(keys, "keys"), "key"), "members")))
 
     grouped = sets.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     merged = rows.join(stored(grouped, "components"), "set_id", "left")
