@@ -7,6 +7,7 @@ from folioscope.config import COUNTER_FOLIO, LABOR, LEDGER_COLUMNS, PART, PURCHA
 from folioscope.functions.labels import is_part_sale, label_is
 from folioscope.functions.text import name_key
 from folioscope.operators.positions import positions
+from folioscope.session import stored
 
 
 def duplicate_lines(core: DataFrame) -> DataFrame:
@@ -50,16 +51,19 @@ def label_cube(core: DataFrame) -> DataFrame:
 
 
 def item_name_variants(core: DataFrame) -> DataFrame:
-    """Part names within an order that differ only in case, accents or spacing."""
+    """Part names within an order that differ only in case, accents or spacing.
+
+    The spelling key is computed once per distinct name.
+    """
     part_line = label_is("concepto", PART) & (label_is("movimiento", SALE) | label_is("movimiento", PURCHASE))
     spellings = (
         core.filter(part_line & F.col("folio").isNotNull() & F.col("descripcion").isNotNull())
         .groupBy("folio", "descripcion")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("name_key", name_key("descripcion"))
     )
+    names = stored(spellings.select("descripcion").distinct().withColumn("name_key", name_key("descripcion")), "names")
     return (
-        spellings.groupBy("folio", "name_key")
+        spellings.join(names, "descripcion").groupBy("folio", "name_key")
         .agg(F.sort_array(F.collect_list("descripcion")).alias("spellings"), F.sum("lines").alias("lines"))
         .filter(F.size("spellings") >= 2)
     )
@@ -77,12 +81,12 @@ def order_start(core: DataFrame) -> DataFrame:
 def late_entries(core: DataFrame, days: int = 30) -> DataFrame:
     """Lines dated more than ``days`` after their order's first date, repeats kept.
 
-    The per-order start is joined back on folio; adaptive execution splits a
-    hot folio's side of that join instead of sending it to one task.
+    The per-order starts are stored before they are joined back on folio, so
+    that adaptive execution can split a hot folio's lines over several tasks.
     """
     lines = core.filter(F.col("folio").isNotNull() & F.col("fecha").isNotNull())
     return (
-        lines.join(order_start(core), "folio")
+        lines.join(stored(order_start(core), "order-starts"), "folio")
         .withColumn("days_late", F.datediff("fecha", "fecha_inicio"))
         .filter(F.col("days_late") > days)
         .select("folio", "fecha", "fecha_inicio", "days_late", "movimiento", "concepto", "descripcion", "monto")
@@ -135,9 +139,10 @@ def price_outliers(core: DataFrame, factor: int = 10, min_lines: int = 5) -> Dat
     """
     sales = core.filter(is_part_sale() & F.col("descripcion").isNotNull() & (F.col("monto") > 0))
     medians = item_medians(sales, "descripcion", "monto").filter(F.col("lines") >= min_lines)
+    medians = stored(medians.select("descripcion", "low", "high", F.col("median").alias("median_monto")), "medians")
     m = F.col("median_monto")
     return (
-        sales.join(medians.select("descripcion", "low", "high", F.col("median").alias("median_monto")), "descripcion")
+        sales.join(medians, "descripcion")
         # Twice the median as a decimal: a price of exactly ``factor`` medians must not count.
         .filter((2 * F.col("monto") > factor * (F.col("low") + F.col("high")))
                 | (2 * factor * F.col("monto") < F.col("low") + F.col("high")))
