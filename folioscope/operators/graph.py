@@ -13,9 +13,12 @@ def _node(kind: str, col: str) -> F.Column:
     return F.concat(F.lit(kind + ":"), F.col(col))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Count and checksum of a set of edges: equal sets have equal fingerprints."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has a single edge, to its smaller node, or only edges from larger ones."""
+    ends = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("low")),
+                   F.struct(F.col("dst").alias("node"), F.lit(None).alias("low")))
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.count("low").alias("up"), F.count("node").alias("all"))
+    return nodes.filter((F.col("up") > 0) & (F.col("all") > 1)).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,15 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type.  Alternates
     the large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until nothing changes, which takes a logarithmic
+    MapReduce and Beyond", 2014) until only stars are left, which takes a logarithmic
     number of rounds.  Every edge is kept once, from its larger to its smaller
     node.  Returns ``node``, ``component``; edges from a node to itself, or with
     a NULL end, are ignored.
     """
     current = stored(edges.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "edges")
-    before, now = None, _fingerprint(current)
-    while now != before:
+    while not _are_stars(current):
         # Large star: all larger neighbours of a node link to the smallest node around it.
         around = stored(current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                         .groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
@@ -44,7 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             large.join(low, "src").filter(F.col("dst") != F.col("low"))
             .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
             .unionByName(low.select("src", F.col("low").alias("dst"))).distinct(), "edges")
-        before, now = now, _fingerprint(current)
     roots = current.select(F.col("dst").alias("node")).distinct()
     return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
         roots.withColumn("component", F.col("node")))
