@@ -124,9 +124,11 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
         F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
 
 
-def _labels(links: list[DataFrame]) -> DataFrame:
-    """``id, component`` of all linked documents."""
-    return stored(connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "id"), "labels")
+def _labels(links: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``id, component`` of all linked documents; ``before`` holds those of earlier links."""
+    if before is not None:
+        links = links.unionByName(before.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+    return stored(connected_components(links).withColumnRenamed("node", "id"), "labels")
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -222,12 +224,10 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     sets = stored(named.groupBy("set_id").agg(
         F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")), "sets")
     sketches = sets.select("id", "sketch")
-    found: list[DataFrame] = []
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The components once the true links among ``pairs`` are added."""
-        found.append(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent))
-        return _labels(found)
+    def linked(pairs: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """The components once the true links among ``pairs`` are added to those ``before``."""
+        return _labels(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent), before)
 
     members = _unsettled(sets.select("id", F.explode("bands").alias("key"), F.col("id").alias("component")), 0)
     apart = members.filter(F.col("n") > SMALL)
@@ -236,7 +236,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     while (left := (apart := _unsettled(_with_component(apart, labels), turn)).count()) and (
             before is None or left < 0.9 * before):
         # Documents that the first centre left apart mostly link to another one.
-        labels = linked(_pairs_with_centre(apart))
+        labels = linked(_pairs_with_centre(apart), labels)
         before, turn = left, turn + 1
     if left:
         ids = stored(apart.select("id").distinct(), "apart")
@@ -247,7 +247,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
             F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
         ).filter("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-        labels = linked(_pairs_apart(stored(runs.join(stored(keys, "keys"), "key"), "members")))
+        labels = linked(_pairs_apart(stored(runs.join(stored(keys, "keys"), "key"), "members")), labels)
 
     grouped = sets.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     merged = rows.join(stored(grouped, "components"), "set_id", "left")
