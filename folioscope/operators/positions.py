@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 
 def positions(df: DataFrame, group_cols, order_cols, name: str = "pos",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, count: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_cols`` order.
 
     ``order_cols`` should make the order total (add tie-breakers); rows that
     tie get distinct consecutive positions.  Groups may contain NULL keys.
+    With ``count``, a column that tells how many equal rows a row stands for, the
+    position is that of the last of them.  Values that repeat often should come
+    in this way: range partitioning cannot split equal rows.
     The range-partitioned input is checkpointed so partition numbers stay
     fixed if a task is recomputed.
     """
@@ -32,11 +35,10 @@ def positions(df: DataFrame, group_cols, order_cols, name: str = "pos",
         .checkpoint(eager=True)
     )
     slice_cols = ["_pid", *group_cols]
-    local = ranged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*slice_cols).orderBy(*[F.asc_nulls_first(c) for c in order_cols])),
-    )
-    sizes = ranged.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_size"))
+    rows = F.col(count) if count else F.lit(1)
+    in_slice = Window.partitionBy(*slice_cols).orderBy(*[F.asc_nulls_first(c) for c in order_cols])
+    local = ranged.withColumn("_local", F.sum(rows).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = ranged.groupBy(*slice_cols).agg(F.sum(rows).alias("_size"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window
     earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")

@@ -98,35 +98,38 @@ def folio_gaps(core: DataFrame) -> DataFrame:
 
     Folios of ASCII digits only count, leading zeros allowed.  Each number is
     paired with its successor through exact positions, so no single task has
-    to hold the whole sorted sequence.
+    to hold the whole sorted sequence.  An end or size beyond the range of bigint
+    is NULL, and ranges that start beyond it are left out.
     """
+    largest = F.lit("9" * 38).cast("decimal(38,0)")
     numbers = (
         core.select("folio")
         .filter(F.col("folio").rlike("^[0-9]+\\z"))
-        .select(F.col("folio").try_cast("decimal(38,0)").alias("n"))
-        .filter(F.col("n").isNotNull())
+        .select(F.coalesce(F.col("folio").try_cast("decimal(38,0)"), largest).alias("n"))
         .distinct()
     )
     ranked = positions(numbers, [], ["n"])
     nxt = ranked.select(F.col("n").alias("b"), (F.col("pos") - 1).alias("pos"))
     return (
-        ranked.join(nxt, "pos")
+        ranked.filter(F.col("n") < (1 << 63) - 1).join(nxt, "pos")
         .filter(F.col("b") - F.col("n") > 1)
         .select(
             (F.col("n") + 1).cast("bigint").alias("gap_start"),
-            (F.col("b") - 1).cast("bigint").alias("gap_end"),
-            (F.col("b") - F.col("n") - 1).cast("bigint").alias("missing"),
+            (F.col("b") - 1).try_cast("bigint").alias("gap_end"),
+            (F.col("b") - F.col("n") - 1).try_cast("bigint").alias("missing"),
         )
     )
 
 
 def item_medians(values: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``group``: the middle value, or the mean of the two middle ones (``low`` and ``high``)."""
+    distinct = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_same"))
     counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = positions(values.select(group, value), [group], [value]).join(counts, group)
+    ranked = positions(distinct, [group], [value], count="_same").join(counts, group)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.filter((F.col("pos") == lo) | (F.col("pos") == hi))
+    # A value takes the positions after those of the smaller values, up to its own.
+    middle = ranked.filter((F.col("pos") >= lo) & (F.col("pos") - F.col("_same") < hi))
     return middle.groupBy(group).agg(
         F.avg(F.col(value).cast("double")).alias("median"), F.first("_n").alias("lines"),
         F.min(value).alias("low"), F.max(value).alias("high"))

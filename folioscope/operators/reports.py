@@ -224,10 +224,9 @@ def customer_cohorts(core: DataFrame) -> DataFrame:
 def _rank_counts(df: DataFrame, col: str) -> DataFrame:
     """Per distinct value of ``col``: rows with a strictly smaller and strictly greater value."""
     total = df.count()
-    ranked = positions(df.select(col), [], [col])
-    return ranked.groupBy(col).agg(
-        (F.min("pos") - 1).alias(f"{col}_below"), (F.lit(total) - F.max("pos")).alias(f"{col}_above")
-    )
+    ranked = positions(df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")), [], [col], count="_n")
+    return ranked.select(
+        col, (F.col("pos") - F.col("_n")).alias(f"{col}_below"), (F.lit(total) - F.col("pos")).alias(f"{col}_above"))
 
 
 def rfm_scores(core: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ folder, see :func:`folioscope.session.run_folder`.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
 from folioscope.operators import (baskets, cleaning, graph, items, models, orders, quality, reports, sketches,
                                   summary)
 from folioscope.plans import export, ingest, pipeline
-from folioscope.session import run_folder
+from folioscope.session import run_folder, stored
 from folioscope.sources.layers import create_layers, reset_raw, write_table
 from folioscope.sources.tables import ledger_core, ledger_raw, sheet_rows, table_path
 
@@ -122,11 +123,13 @@ def idempotent_sheet_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mirror_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all exports into a mirror of the worksheet keyed by row number; returns it stored."""
-    run = run_folder(spark, "mirror")
-    mirror = ingest.merge_mirror(None, sheet_rows(spark, root))
-    mirror.write.parquet(run)
-    return spark.read.schema(mirror.schema).parquet(run)
+    """Merge the exports, a quarter at a time, into a stored mirror of the worksheet keyed by row number."""
+    rows = sheet_rows(spark, root)
+    quarter = F.trunc("exported_at", "quarter")
+    mirror = ingest.merge_mirror(None, rows.limit(0))
+    for row in rows.select(quarter.alias("start")).distinct().orderBy("start").collect():
+        mirror = stored(ingest.merge_mirror(mirror, rows.filter(quarter.eqNullSafe(F.lit(row["start"])))), "mirror")
+    return mirror
 
 
 def export_summary_report(spark: SparkSession, root: str) -> DataFrame:

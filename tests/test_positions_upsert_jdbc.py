@@ -10,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from folioscope.operators.positions import positions
+from folioscope.operators.quality import folio_gaps, item_medians
 from folioscope.operators.summary import order_summary
 from folioscope.plans.pipeline import upsert_order_summary
-from folioscope.sources.jdbc import append_jdbc, read_jdbc, summary_in_database
+from folioscope.sources.jdbc import append_jdbc, read_jdbc, summary_in_database, with_item_keys
 from tests.ledgers import GOLDEN, core_frame
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -54,8 +55,11 @@ def test_database_summary_matches_spark(spark):
         ("2025-02-01", "9", "Lia", "Van", "Raul", "VENTA", "REFACCION", "tapa", "10.00"),
         ("2025-02-01", "9", "Lia ", "Van", "Raul", "COMPRA", "REFACCION", "tapa ", "4.00"),
         ("2025-02-01", "9", "Lia", "Van", "Raul", "VENTA ", "REFACCION", "tapa", "99.00"),
+        # Names that differ only after 32,000 characters.
+        ("2025-02-02", "11", "Lia", "Van", "Raul", "VENTA", "REFACCION", "n" * 32_000 + "a", "10.00"),
+        ("2025-02-02", "11", "Lia", "Van", "Raul", "COMPRA", "REFACCION", "n" * 32_000 + "b", "4.00"),
     ])
-    append_jdbc(core, url, "LEDGER", batch_size=7, partitions=3, driver=DERBY)
+    append_jdbc(with_item_keys(core), url, "LEDGER", batch_size=7, partitions=3, driver=DERBY)
     stored = read_jdbc(spark, url, "SELECT * FROM LEDGER", driver=DERBY)
     assert stored.count() == core.count()
     got = {r["folio"]: r for r in summary_in_database(spark, url, "LEDGER", partitions=3, driver=DERBY).collect()}
@@ -69,3 +73,23 @@ def test_database_summary_matches_spark(spark):
             else:
                 assert g[col] == w[col], (k, col)
     assert got["9"]["cliente"] == "Lia " and got["9"]["piezas_ref_sin_compra"] == 1
+    assert got["11"]["piezas_ref_sin_compra"] == got["11"]["piezas_ref_sin_venta"] == 1
+
+
+def test_names_too_long_for_the_database_fail(spark):
+    core = core_frame(spark, [("2025-02-01", "9", "L" * 32_001, "Van", "Raul", "VENTA", "REFACCION", "tapa", "1.00")])
+    with pytest.raises(Exception, match="cliente is too long"):
+        with_item_keys(core).collect()
+
+
+def test_folio_gaps_reach_beyond_long_folios(spark):
+    folios = ["3", "0005", "9" * 45, "1" + "0" * 40, "7x"]
+    core = core_frame(spark, [("2025-02-01", f, "L", "V", "R", "VENTA", "REFACCION", "tapa", "1.00") for f in folios])
+    assert _rows(folio_gaps(core)) == [(4, 4, 1), (6, None, None)]
+
+
+def test_medians_and_positions_with_repeated_values(spark):
+    rows = [("a", v) for v in [5, 5, 5, 5, 9, 1]] + [("b", 1), ("b", 2), ("b", 2), ("b", 4)] + [("c", 1), ("c", 4)]
+    got = {r["g"]: (r["median"], r["lines"], r["low"], r["high"])
+           for r in item_medians(spark.createDataFrame(rows, "g string, v int"), "g", "v").collect()}
+    assert got == {"a": (5.0, 6, 5, 5), "b": (2.0, 4, 2, 2), "c": (2.5, 2, 1, 4)}
