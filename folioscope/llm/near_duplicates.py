@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,18 +164,18 @@ def _rarest_runs(texts: DataFrame, percent: int) -> DataFrame:
 
 def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``id, key, component``; a document without links is its own component."""
-    return members.select("id", "key").join(labels, "id", "left").withColumn(
+    return members.drop("component", "n", "centre").join(labels, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
 
 
-def _unsettled(members: DataFrame, turn: int) -> DataFrame:
+def _unsettled(members: DataFrame, order: Column) -> DataFrame:
     """The ``members`` (``id, key, component``) of groups that span several components.
 
-    Each group gets its size ``n`` and a ``centre``, another one each ``turn``.
+    Each group gets its size ``n`` and a ``centre``, its first document by ``order``.
     """
     groups = stored(members.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
-        F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("centre"),
+        F.min_by(F.struct("id", "component"), order).alias("centre"),
     ).filter("low <> high").select("key", "n", "centre"), "groups")
     return stored(members.join(groups, "key"), "members")
 
@@ -210,8 +210,8 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     links lead to; that document is ``kept``.
 
     Documents with equal sets count as one.  A bucket of a few documents compares
-    all its pairs.  In a larger one all compare with one centre, and those left
-    apart with others, for as long as that settles a tenth of them.  What is still
+    all its pairs.  In a larger one all compare with one centre, those left apart with
+    the most typical document, then with others, for as long as that settles a tenth of them.  What is still
     in several components then meets by its rarest runs, of which linked documents
     share at least one, and is compared in all pairs that are apart.
 
@@ -229,15 +229,16 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         """The components once the true links among ``pairs`` are added to those ``before``."""
         return _labels(_confirmed(stored(pairs.distinct(), "pairs"), sketches, texts, percent), before)
 
-    members = _unsettled(sets.select("id", F.explode("bands").alias("key"), F.col("id").alias("component")), 0)
-    apart = members.filter(F.col("n") > SMALL)
+    members = _unsettled(sets.select("id", F.explode("bands").alias("key"), F.col("id").alias("component")),
+                         F.xxhash64("id", "key"))
+    # How typical a document is: copies of one text resemble that text more than each other.
+    apart = members.filter(F.col("n") > SMALL).withColumn("typical", F.sum("n").over(Window.partitionBy("id")))
     labels = linked(_pairs_apart(members.filter(F.col("n") <= SMALL)).unionByName(_pairs_with_centre(apart)))
-    before, turn = None, 1
-    while (left := (apart := _unsettled(_with_component(apart, labels), turn)).count()) and (
+    before, turn, order = None, 1, F.struct(-F.col("typical"), "id")
+    while (left := (apart := _unsettled(_with_component(apart, labels), order)).count()) and (
             before is None or left < 0.9 * before):
-        # Documents that the first centre left apart mostly link to another one.
         labels = linked(_pairs_with_centre(apart), labels)
-        before, turn = left, turn + 1
+        before, turn, order = left, turn + 1, F.xxhash64("id", "key", F.lit(turn))
     if left:
         ids = stored(apart.select("id").distinct(), "apart")
         runs = _rarest_runs(stored(only_ids(texts, ids, "id"), "apart-texts"), percent)
