@@ -139,7 +139,9 @@ def _counters(texts: pa.Array) -> pa.Array:
 
 
 def _rarest_runs(texts: DataFrame, percent: int) -> DataFrame:
-    """``id, key`` for so many of each text's rarest runs that linked texts share at least one.
+    """``id, size, pos, key`` for so many of each text's rarest runs that linked texts share at least one.
+
+    ``size`` counts all runs of the text, ``pos`` is the run's place among them.
 
     A set that has ``percent`` percent in common with another one misses at most the
     rest of its own runs, in whichever order all texts sort them.  With rare runs first,
@@ -150,16 +152,19 @@ def _rarest_runs(texts: DataFrame, percent: int) -> DataFrame:
     counts[counted["counter"]] = counted["count"]
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf(T.StructType().add("size", T.LongType()).add("keys", T.ArrayType(T.LongType())))
     def rarest(batch: pa.Array) -> pa.Array:
-        known, found = _WordHashes(), []
+        known, found, sizes = _WordHashes(), [], []
         for text in batch.to_pylist():
             runs = _shingles(text, known)
             order = np.lexsort((runs, shared.value[runs % np.uint64(COUNTERS)]))
             found.append(runs[order[:len(runs) - (percent * len(runs) + 99) // 100 + 1]].view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
+            sizes.append(len(runs))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["size", "keys"])
 
-    return texts.select("id", F.explode(rarest("text")).alias("key"))
+    return texts.select("id", rarest("text").alias("found")).select(
+        "id", "found.size", F.posexplode("found.keys").alias("pos", "key"))
 
 
 def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -195,6 +200,19 @@ def _pairs_apart(members: DataFrame) -> DataFrame:
         F.col("x.component") != F.col("y.component")) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
+def _pairs_by_rarest_runs(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` in different components that may have ``percent`` percent in common.
+
+    All texts sort their runs alike, so two sets have nothing in common before
+    their first common run.  What follows it must be enough in both of them.
+    """
+    x, y = members.alias("x"), members.alias("y")
+    following = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
+    enough = (100 + percent) * following >= percent * (F.col("x.size") + F.col("y.size"))
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (
+        F.col("x.component") != F.col("y.component")) & enough).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _pairs_with_centre(members: DataFrame) -> DataFrame:
     """``a, b``: each document with its group's centre, unless they are in one component."""
     return members.filter("component <> centre.component").select(
@@ -213,7 +231,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     all its pairs.  In a larger one all compare with one centre, those left apart with
     the most typical document, then with others, for as long as that settles a tenth of them.  What is still
     in several components then meets by its rarest runs, of which linked documents
-    share at least one, and is compared in all pairs that are apart.
+    share at least one, early enough in both, and is compared in all such pairs that are apart.
 
     NULL, empty and blank texts have no runs and stay alone, as do rows with a
     NULL id, whose component is NULL.  Rows that share an id count as one document.
@@ -243,12 +261,13 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         ids = stored(apart.select("id").distinct(), "apart")
         runs = _rarest_runs(stored(only_ids(texts, ids, "id"), "apart-texts"), percent)
         runs = stored(_with_component(runs, labels), "rarest-runs")
-        # Copies share many runs: of those that occur in the same documents one is enough.
+        # Copies share many runs: of those that occur in the same documents the first is enough.
         keys = runs.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
-            F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"),
-        ).filter("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-        labels = linked(_pairs_apart(stored(runs.join(stored(keys, "keys"), "key"), "members")), labels)
+            F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"), F.min(F.struct("id", "pos")).alias("first"),
+        ).filter("low <> high").groupBy("n", "who").agg(F.min_by("key", "first").alias("key")).select("key")
+        members = stored(runs.join(stored(keys, "keys"), "key"), "members")
+        labels = linked(_pairs_by_rarest_runs(members, percent), labels)
 
     grouped = sets.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     merged = rows.join(stored(grouped, "components"), "set_id", "left")
