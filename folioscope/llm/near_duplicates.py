@@ -200,12 +200,18 @@ def _pairs_apart(members: DataFrame) -> DataFrame:
         F.col("x.component") != F.col("y.component")) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
-def _pairs_by_rarest_runs(members: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rarest_runs(runs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` in different components that may have ``percent`` percent in common.
 
     All texts sort their runs alike, so two sets have nothing in common before
     their first common run.  What follows it must be enough in both of them.
     """
+    # Copies share many runs: of those that occur in the same documents the first is enough.
+    keys = runs.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"), F.min(F.struct("id", "pos")).alias("first"),
+    ).filter("low <> high").groupBy("n", "who").agg(F.min_by("key", "first").alias("key")).select("key")
+    members = stored(runs.join(stored(keys, "keys"), "key"), "members")
     x, y = members.alias("x"), members.alias("y")
     following = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
     enough = (100 + percent) * following >= percent * (F.col("x.size") + F.col("y.size"))
@@ -261,13 +267,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         ids = stored(apart.select("id").distinct(), "apart")
         runs = _rarest_runs(stored(only_ids(texts, ids, "id"), "apart-texts"), percent)
         runs = stored(_with_component(runs, labels), "rarest-runs")
-        # Copies share many runs: of those that occur in the same documents the first is enough.
-        keys = runs.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"),
-            F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"), F.min(F.struct("id", "pos")).alias("first"),
-        ).filter("low <> high").groupBy("n", "who").agg(F.min_by("key", "first").alias("key")).select("key")
-        members = stored(runs.join(stored(keys, "keys"), "key"), "members")
-        labels = linked(_pairs_by_rarest_runs(members, percent), labels)
+        labels = linked(_pairs_by_rarest_runs(runs, percent), labels)
 
     grouped = sets.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     merged = rows.join(stored(grouped, "components"), "set_id", "left")

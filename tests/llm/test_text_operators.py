@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.decontamination import find_benchmark_text
 from folioscope.llm.line_dedup import drop_repeated_lines
-from folioscope.llm.near_duplicates import near_duplicate_groups
+from folioscope.llm.near_duplicates import _pairs_by_rarest_runs, _rarest_runs, near_duplicate_groups
 from folioscope.llm.secret_scan import find_secrets, spans_text
 from folioscope.llm.toxicity import fit_toxicity
 
@@ -78,6 +78,23 @@ def test_near_duplicates_match_brute_force(spark):
         (i, len(sets[i]), label[i], label[i] == i) for i in sets} | {(None, 1, None, True)}
 
 
+def test_rarest_runs_bring_all_links_together_and_few_others(spark):
+    rng = random.Random(9)
+    texts, base = [], [f"w{rng.randint(0, 999)}" for _ in range(150)]
+    for i in range(60):  # copies of one text, cut short and changed so that most pairs are just under the limit
+        own = base[:rng.randint(125, 150)]
+        for _ in range(rng.randint(0, 5)):
+            own[rng.randrange(len(own))] = f"x{rng.randint(0, 999)}"
+        texts.append((i, " ".join(own)))
+    sets = {i: {tuple(w[a:a + 5]) for a in range(len(w) - 4)} for i, t in texts if (w := t.split())}
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sets, 2)}
+    frame = spark.createDataFrame(texts, "id long, text string").withColumn("text", F.col("text").cast("binary"))
+    pairs = _pairs_by_rarest_runs(_rarest_runs(frame, 75).withColumn("component", F.col("id")), 75)
+    got = {tuple(r) for r in pairs.distinct().collect()}
+    assert {p for p, share in alike.items() if share >= 0.75} <= got
+    assert len(got) < len(alike)
+
+
 def test_secrets_by_form_and_by_look(spark):
     # The keys, tokens and passwords here are random strings made up for this test.
     rng = random.Random(1)
