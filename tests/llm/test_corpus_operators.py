@@ -1,9 +1,12 @@
 """Shards, neighbours, packing, url verdicts and language-model scores on small made-up tables."""
 
+import collections
+import math
 import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -103,3 +106,34 @@ def test_target_like_text_scores_below_other_text(spark):
     got = {r["doc_id"]: r["difference"] for r in cross_entropy_difference(docs, target).collect()}
     assert max(got[i] for i in range(101, 200, 2)) < min(got[i] for i in range(100, 200, 2))
     assert got[900] == 0
+
+
+def test_the_order_of_words_tells_texts_apart(spark):
+    words = ["sameonesame", "sametwosame", "samesixsame"]  # alike for some bytes around each space
+    text = lambda i: " ".join(words[(i + (n if i % 2 else -n)) % 3] for n in range(40))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(120)], "doc_id long, text string")
+    target = spark.createDataFrame([(i,) for i in range(1, 60, 2)], "doc_id long")
+    got = {r["doc_id"]: r["difference"] for r in cross_entropy_difference(docs, target).collect()}
+    assert max(got[i] for i in range(61, 120, 2)) + 0.05 < min(got[i] for i in range(60, 120, 2))
+
+
+def test_losses_follow_from_what_the_other_documents_hold(spark):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choice(["one", "two", "três", "4", "日", "!"]) for _ in range(rng.randint(1, 9))) for i in range(40)}
+    texts |= {90: None, 91: " "}
+    chosen = {*range(0, 40, 3), 91}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: r for r in cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in chosen], "doc_id long")).collect()}
+    assert got.keys() == texts.keys()
+    split = {i: [*(t or "").split(), ""] for i, t in texts.items()}
+    vocabulary = [len({w for i in side for w in split[i]}) for side in (chosen, texts)]
+    for i, own in split.items():
+        for side, loss, distinct in zip((chosen, texts), ("target_loss", "background_loss"), vocabulary):
+            others = [split[j] for j in side if j != i]
+            single = collections.Counter(w for t in others for w in t)
+            double = collections.Counter(p for t in others for p in zip([t[-1], *t], t))
+            total = 0
+            for before, word in zip(["", *own], own[:-1]):
+                chance = (single[word] + distinct / vocabulary[1]) / (single.total() + distinct)
+                total -= math.log((double[before, word] + 4 * chance) / (single[before] + 4))
+            assert got[i][loss] == pytest.approx(total / max(1, len((texts[i] or "").encode())))
