@@ -6,6 +6,8 @@ that some item holds, so every shared window is found in one pass whatever the
 number of items.
 """
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,3 +149,24 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
     hit, n = F.col("found.n_hit"), F.col("found.n_words")
     return found.withColumn("found", F.col("found").withField(
         "contaminated", (hit > 0) & (hit / n >= coverage)))
+
+
+def cut_benchmark_text(found: DataFrame, text: str = "text") -> DataFrame:
+    """The result of ``find_benchmark_text`` with its spans cut out of ``text``, and without ``found``.
+
+    For long documents that are worth keeping although they quote an item.  All
+    else stays as it is, so words from both sides of a cut become neighbours.
+    """
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for own, ranges in zip(texts.to_pylist(), spans.to_pylist()):
+            if ranges:
+                places = [m.span() for m in re.finditer(rb"[^ ]+", own.translate(FOLD))]
+                for first, end in reversed(ranges):
+                    own = own[:places[first][0]] + own[places[end - 1][1]:]
+            out.append(own)
+        return pa.array(out, pa.binary())
+
+    kind = found.schema[text].dataType
+    return found.withColumn(text, cut(F.col(text).cast("binary"), F.col("found.spans")).cast(kind)).drop("found")

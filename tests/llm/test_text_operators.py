@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from folioscope.llm.decontamination import find_benchmark_text
+from folioscope.llm.decontamination import cut_benchmark_text, find_benchmark_text
 from folioscope.llm.line_dedup import drop_repeated_lines
 from folioscope.llm.near_duplicates import _pairs_by_rarest_runs, _rarest_runs, near_duplicate_groups
 from folioscope.llm.secret_scan import find_secrets, spans_text
@@ -57,6 +57,15 @@ def test_benchmark_windows_match_brute_force(spark):
         assert got[i]["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
+def test_quoted_items_can_be_cut_from_long_documents(spark):
+    item, rest = "What is the capital of Peru", "é own words, " * 100
+    texts = [(1, f"{rest}({item.upper()}?) {rest}{item}"), (2, rest), (3, None), (4, item)]
+    found = find_benchmark_text(_frame(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert not found.filter("doc_id = 1").first()["found"]["contaminated"]
+    got = {r["doc_id"]: r["text"] for r in cut_benchmark_text(found).collect()}
+    assert got == {1: f"{rest}(?) {rest}", 2: rest, 3: None, 4: ""}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts, base = [], [f"w{rng.randint(0, 999)}" for _ in range(120)]
