@@ -61,13 +61,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves:
     vectors that are NULL, empty, zero, of an unusual length, or hold a NULL or
     non-finite component take no part.  Of equal vectors only the smallest ids
     can be among the nearest, so large groups of copies cost no more than small ones.
+    Repeated rows count once.  An id with several vectors stands for the one that
+    sorts first, and asks if any of its rows does.
     """
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & _usable(F.col("vector")))
     size = rows.agg(F.mode(F.size("vector"))).first()[0] or 1
-    rows = stored(rows.filter(F.size("vector") == size), "vectors")
-    queries = rows.filter("asks").select("id", "vector").dropDuplicates(["id"])
+    rows = stored(rows.filter(F.size("vector") == size).groupBy("id").agg(
+        F.min("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
+    queries = rows.filter("asks").select("id", "vector")
     copies = Window.partitionBy("vector").orderBy("id")
     rows = stored(rows.select("id", "vector").withColumn("copy", F.row_number().over(copies)).filter(
         F.col("copy") <= k + 1).drop("copy"), "distinct-vectors")

@@ -53,6 +53,12 @@ def test_neighbours_match_brute_force(spark):
         assert near == ids[np.lexsort((ids, -score))[:5]].tolist()
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 20 + [(i, [1.0, i / 10]) for i in range(2, 9)] + [(2, [9.0, 0.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 5)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     rng = random.Random(4)
