@@ -1,11 +1,14 @@
 """Each operator applied to the tables of a dataset folder, with results as ids and digests."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.llm.clustering import cluster_vectors
 from folioscope.llm.decontamination import find_benchmark_text
+from folioscope.llm.fill_in_middle import fill_in_middle, restored
 from folioscope.llm.line_dedup import drop_repeated_lines
 from folioscope.llm.lm_scoring import cross_entropy_difference
 from folioscope.llm.near_duplicates import near_duplicate_groups
@@ -13,6 +16,7 @@ from folioscope.llm.neighbours import nearest_neighbours
 from folioscope.llm.packing import pack_documents
 from folioscope.llm.secret_scan import find_secrets, spans_text
 from folioscope.llm.sharding import hilbert_shards
+from folioscope.llm.token_counts import token_count
 from folioscope.llm.toxicity import ToxicityModel, fit_toxicity
 from folioscope.llm.url_filter import judge_urls
 
@@ -20,6 +24,8 @@ from folioscope.llm.url_filter import judge_urls
 TOXIC = 0.7
 #: The file, among those in the folder TOKENIZER_DIR, that documents are packed with.
 TOKENIZER = "byte_bpe_50k.json"
+#: The file that tokens are counted with, and the most tokens that fit into a context.
+COUNTED_TOKENIZER, CONTEXT = "word_bpe_49k.json", 2048
 #: Hosts and paths that are decided by hand.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -103,3 +109,32 @@ def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def clustering(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, how far it lies from the centroid, and how tight clusters are."""
+    found, centroids = cluster_vectors(_table(spark, root, "embeddings"))
+    sums = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+            for i, c in enumerate(centroids.tolist())]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a context holds."""
+    count = token_count("text", f"{os.environ['TOKENIZER_DIR']}/{COUNTED_TOKENIZER}")
+    return _table(spark, root, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), count.alias("n_tokens")
+    ).withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def filled_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document was cut to have its middle filled in, and checksums of the result and of the text restored."""
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("doc_id").cast("string")), 256)
+    draws = [F.conv(F.substring(drawn, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
+    cut = fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"), draws)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "middle.n", "middle.form", F.col("middle.prefix").alias("prefix_chars"),
+                      F.col("middle.middle").alias("middle_chars"), digest(F.col("middle.output")).alias("output_sha256"),
+                      digest(restored(F.col("middle.output"), F.col("middle.form"))).alias("restored_sha256"))
