@@ -136,8 +136,8 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
     @F.arrow_udf("struct<n_words: long, n_hit: long, longest: long, spans: array<array<int>>, item_ids: array<string>>")
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
-        for t in texts.to_pylist():
-            own = words(t)
+        for t in texts:
+            own = words(t.as_py())
             spans, ids, longest = automaton.spans(own)
             rows.append({"n_words": len(own), "n_hit": sum(b - a for a, b in spans), "longest": longest,
                          "spans": [list(s) for s in spans], "item_ids": sorted(map(str, ids))})

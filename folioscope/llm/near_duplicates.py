@@ -65,7 +65,7 @@ def _shingles(text: bytes | None, known: dict) -> np.ndarray:
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _shingle_sets(texts: pa.Array) -> pa.Array:
     known = _WordHashes()
-    return pa.array([_shingles(t, known).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+    return pa.array([_shingles(t.as_py(), known).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("set_id", T.BinaryType())
@@ -73,8 +73,8 @@ def _shingle_sets(texts: pa.Array) -> pa.Array:
 def _signatures(texts: pa.Array) -> pa.Array:
     known, sizes, names = _WordHashes(), [], []
     least = np.zeros((len(texts), BANDS * ROWS), np.uint32)
-    for row, text in enumerate(texts.to_pylist()):
-        runs = _shingles(text, known)
+    for row, text in enumerate(texts):
+        runs = _shingles(text.as_py(), known)
         sizes.append(len(runs))
         names.append(xxhash.xxh3_128_digest(runs.tobytes()))
         if len(runs):
@@ -134,7 +134,7 @@ def _labels(links: DataFrame, before: DataFrame | None) -> DataFrame:
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _counters(texts: pa.Array) -> pa.Array:
     known = _WordHashes()
-    return pa.array([(_shingles(t, known) % np.uint64(COUNTERS)).astype(np.int32) for t in texts.to_pylist()],
+    return pa.array([(_shingles(t.as_py(), known) % np.uint64(COUNTERS)).astype(np.int32) for t in texts],
                     pa.list_(pa.int32()))
 
 
@@ -155,16 +155,17 @@ def _rarest_runs(texts: DataFrame, percent: int) -> DataFrame:
     @F.arrow_udf(T.StructType().add("size", T.LongType()).add("keys", T.ArrayType(T.LongType())))
     def rarest(batch: pa.Array) -> pa.Array:
         known, found, sizes = _WordHashes(), [], []
-        for text in batch.to_pylist():
-            runs = _shingles(text, known)
+        for text in batch:
+            runs = _shingles(text.as_py(), known)
             order = np.lexsort((runs, shared.value[runs % np.uint64(COUNTERS)]))
             found.append(runs[order[:len(runs) - (percent * len(runs) + 99) // 100 + 1]].view(np.int64))
             sizes.append(len(runs))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["size", "keys"])
 
+    # With "outer", empty lists are not filtered out first, which would go through all texts twice.
     return texts.select("id", rarest("text").alias("found")).select(
-        "id", "found.size", F.posexplode("found.keys").alias("pos", "key"))
+        "id", "found.size", F.posexplode_outer("found.keys").alias("pos", "key")).filter("key is not null")
 
 
 def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:

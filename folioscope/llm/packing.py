@@ -52,8 +52,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
         encoding = _encoding(tokenizer)
         for texts in batches:
             rows = []
-            for t in texts.to_pylist():
-                ids = encoding.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() + end
+            for t in texts:
+                ids = encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows.append([(a, b - a, zlib.crc32(ids[4 * a:4 * b]), *[ids[4 * a:4 * b]] * keep_ids)
@@ -61,7 +61,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
             yield pa.array([[dict(zip([f for f, _ in fields], p)) for p in r] for r in rows], pa.list_(pa.struct(fields)))
 
     found = documents.select(F.col(doc_id).alias("doc_id"), pieces(text).alias("pieces"))
-    return found.select("doc_id", F.posexplode("pieces").alias("piece", "found")).select("doc_id", "piece", "found.*")
+    # Each document has a piece.  Only with "outer" are no empty lists filtered out first, which would tokenise twice.
+    return found.select("doc_id", F.posexplode_outer("pieces").alias("piece", "found")).select("doc_id", "piece", "found.*")
 
 
 def plan_packing(counts: dict[int, int], capacity: int, max_pieces: int, max_cost: int,

@@ -30,9 +30,9 @@ def _word(word: bytes) -> int:
 def _word_shares(texts: pa.Array) -> pa.Array:
     """Each text's distinct words and their shares of all its words."""
     words, shares = [], []
-    for text in texts.to_pylist():
+    for text in texts:
         found, counts = np.unique(
-            np.array([_word(w) for w in (text or b"").translate(FOLD).split()], np.int64), return_counts=True)
+            np.array([_word(w) for w in (text.as_py() or b"").translate(FOLD).split()], np.int64), return_counts=True)
         words.append(found)
         shares.append(counts / max(1, counts.sum()))
     return pa.StructArray.from_arrays(
@@ -65,8 +65,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
             known, margins = Known(), []
-            for t in texts.to_pylist():
-                words = (t or b"").translate(FOLD).split()
+            for t in texts:
+                words = (t.as_py() or b"").translate(FOLD).split()
                 margins.append(bias + sum(map(known.__getitem__, words)) / max(1, len(words)))
             return pa.array(_sigmoid(np.array(margins, float)), pa.float64())
 
