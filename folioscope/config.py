@@ -23,9 +23,6 @@ LABOR_RATE = Decimal("0.30")
 # Folio used for counter sales, which belong to no service order.
 COUNTER_FOLIO = "MOSTRADOR"
 
-# Accepted entry-date layouts, tried in order: ISO first, then day-first.
-DATE_FORMATS = ("yyyy-MM-dd", "d/M/yyyy")
-
 # Core ledger types.
 AMOUNT_TYPE = "decimal(18,2)"
 
@@ -35,6 +32,10 @@ RAW_TABLE = "raw.servicios"
 CORE_TABLE = "core.servicios"
 SUMMARY_VIEW = "mart.servicios_summary"
 
+# Namespace of the report worksheets, and the worksheet that holds the summary.
+REPORTS = "report"
+REPORT_TAB = "core_servicios"
+
 # Column order of the per-order summary.
 SUMMARY_COLUMNS = [
     "folio", "cliente", "vehiculo", "mecanico", "fecha_inicio", "fecha_fin",

@@ -27,6 +27,29 @@ def _name_key_udf():
     return F.pandas_udf(keys, StringType())
 
 
+def _without_marks_udf():
+    def plain(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value):
+            return "".join(ch for ch in unicodedata.normalize("NFD", value) if not unicodedata.category(ch).startswith("M"))
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(plain, StringType())
+
+
+def without_marks(col) -> Column:
+    """NFD-decomposed text without combining marks, so ``REFACCIÓN`` becomes ``REFACCION``."""
+    return _without_marks_udf()(F.col(col) if isinstance(col, str) else col)
+
+
+def tidy_spaces(col) -> Column:
+    """Outer Unicode white space removed, inner stretches of it as one space, and NULL if nothing is left."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nullif(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")), F.lit(""))
+
+
 def name_key(col) -> Column:
     """NFD-decompose, drop combining marks, lower-case, strip, collapse inner whitespace."""
     return _name_key_udf()(F.col(col) if isinstance(col, str) else col)

@@ -159,6 +159,13 @@ def item_totals(core: DataFrame) -> DataFrame:
     )
 
 
+def merge_item_totals(totals: DataFrame) -> DataFrame:
+    """One row per ``(folio, descripcion)`` from :func:`item_totals` of several batches of lines."""
+    merge = {"v": F.sum, "c": F.sum, "l": F.sum, "sold": F.bool_or, "bought": F.bool_or, "fecha_inicio": F.min}
+    rest = [c for c in totals.columns if c not in ("folio", "descripcion")]
+    return totals.groupBy("folio", "descripcion").agg(*[merge.get(c, F.max)(c).alias(c) for c in rest])
+
+
 _FROM_ITEMS_TEMPLATE = """
 WITH orders AS (
   SELECT folio,

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
-from folioscope.operators import (baskets, cleaning, graph, items, models, orders, quality, reports, sketches,
-                                  summary)
+from folioscope.operators import (baskets, cleaning, graph, history, items, models, normalizing, orders, quality,
+                                  repairs, reports, sketches, summary, tracing)
 from folioscope.plans import export, ingest, pipeline
 from folioscope.session import run_folder, stored
 from folioscope.sources.layers import create_layers, reset_raw, write_table
@@ -128,7 +128,11 @@ def mirror_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     quarter = F.trunc("exported_at", "quarter")
     mirror = ingest.merge_mirror(None, rows.limit(0))
     for row in rows.select(quarter.alias("start")).distinct().orderBy("start").collect():
-        mirror = stored(ingest.merge_mirror(mirror, rows.filter(quarter.eqNullSafe(F.lit(row["start"])))), "mirror")
+        # A range of times, so that files of other quarters can be skipped.
+        start = F.lit(row["start"]).cast("timestamp_ntz")
+        within = F.col("exported_at").isNull() if row["start"] is None else (
+            (F.col("exported_at") >= start) & (F.col("exported_at") < F.add_months(start, 3).cast("timestamp_ntz")))
+        mirror = stored(ingest.merge_mirror(mirror, rows.filter(within)), "mirror")
     return mirror
 
 
@@ -139,8 +143,8 @@ def export_summary_report(spark: SparkSession, root: str) -> DataFrame:
     compute the summary twice; the checkpoint keeps the sorted order.
     """
     grid = export.export_projection(summary.order_summary(ledger_core(spark, root))).checkpoint(eager=True)
-    path = run_folder(spark, "report")
-    log.info("report %s: %d rows written", path, export.write_report(grid, path))
+    report = export.replace_report(grid, run_folder(spark, "report"))
+    log.info("report %s: %d rows written", report.path, report.rows)
     return grid
 
 
@@ -314,3 +318,27 @@ def customer_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def mechanic_weekly_load(spark: SparkSession, root: str) -> DataFrame:
     return reports.mechanic_weekly_load(ledger_core(spark, root))
+
+
+def normalize_core_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and normalise the raw ledger and store it as the core table; returns the stored table."""
+    run = run_folder(spark, "core")
+    create_layers(spark, run)
+    return write_table(normalizing.normalize_ledger(ledger_raw(spark, root)), CORE_TABLE, f"{run}/core/servicios")
+
+
+def trace_missing_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.trace_missing_purchases(ledger_core(spark, root))
+
+
+def sheet_row_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each worksheet row, from all exports."""
+    return history.merge_row_history(None, sheet_rows(spark, root))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return history.revenue_restatements(sheet_rows(spark, root))
+
+
+def repeat_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.repeat_repairs(ledger_core(spark, root))

@@ -280,6 +280,40 @@ def test_run_pipeline_rejects_a_tab_with_a_bad_amount(spark):
     assert spark.table(RAW_TABLE).count() == 2 * rows
 
 
+def test_runs_on_a_workbook_build_on_each_other(spark):
+    workbook, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    header = SHEET_CSV.split("\n")[0] + "\n"
+    _write_csv(f"{workbook}/2025-01", "part-1.csv", SHEET_CSV)
+    _write_csv(f"{workbook}/2025-02", "part-1.csv", header + "2025-02-01,007,Eva,Van,Raul,VENTA,REFACCION,foco,10,\n,,,,,,,,,\n")
+    _write_csv(f"{workbook}/revisar", "part-1.csv", header + "2025-02-02,008,Eva,Van,Raul,VENTA,REFACCION,x,12 MXN,\n")
+    _write_csv(f"{workbook}/otra", "part-1.csv", "FECHA,FOLIO\n2025-02-02,009\n")
+    assert pipeline.run_pipeline(spark, workbook, "2025-01", root).rows_written == 1
+    assert pipeline.run_pipeline(spark, workbook, "2025-02", root).rows_written == 2
+    report, rows = export.read_report(spark).collect(), spark.table(RAW_TABLE).count()
+    for tab in ("revisar", "otra"):
+        with pytest.raises(ValueError):
+            pipeline.run_pipeline(spark, workbook, tab, root)
+    assert (export.read_report(spark).collect(), spark.table(RAW_TABLE).count()) == (report, rows)
+    assert [(r["folio"], r["fecha_inicio"], r["fecha_fin"], r["venta_refacciones"]) for r in report] == [
+        ("007", "2025-01-04", "2025-02-01", "1244.50"), ("", "", "", "0.00")]
+
+
+def test_a_report_stays_readable_until_the_next_one_is_complete(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    grid = export.export_projection(summary.order_summary(core_frame(spark, GOLDEN)))
+    first = export.replace_report(grid, root, "resumen")
+    before = export.read_report(spark, "resumen").collect()
+    assert first.rows == len(before) == 10 and sorted(before) == sorted(grid.collect())
+    halfway = grid.withColumn("cliente", F.when(F.col("folio") == "8", F.raise_error(F.lit("lost"))).otherwise(F.col("cliente")))
+    with pytest.raises(Exception, match="lost"):
+        export.replace_report(halfway, root, "resumen")
+    assert export.read_report(spark, "resumen").collect() == before
+    # The whole report is replaced, header included.
+    assert export.replace_report(grid.limit(0).select("folio", "fecha_inicio"), root, "resumen").rows == 0
+    assert export.read_report(spark, "resumen").columns == ["folio", "fecha_inicio"]
+    assert _read_report(first.path)
+
+
 def test_named_operators_for_lines_amounts_and_appends(spark, fresh_raw):
     from folioscope.functions.amounts import clean_amounts
     from folioscope.functions.labels import filter_lines

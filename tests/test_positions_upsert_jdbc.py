@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from folioscope.operators.positions import positions
 from folioscope.operators.quality import folio_gaps, item_medians
-from folioscope.operators.summary import order_summary
+from folioscope.operators.summary import item_totals, order_summary
 from folioscope.plans.pipeline import upsert_order_summary
-from folioscope.sources.jdbc import append_jdbc, read_jdbc, summary_in_database, with_item_keys
+from folioscope.sources.jdbc import append_jdbc, order_parts, read_jdbc, summary_in_database, summary_query, with_item_keys
 from tests.ledgers import GOLDEN, core_frame
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -41,12 +41,39 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_upsert_equals_recomputing_everything(spark):
-    old, new = GOLDEN[:12], GOLDEN[12:] + [GOLDEN[0], GOLDEN[4]]
-    core_old, new_lines = core_frame(spark, old), core_frame(spark, new)
-    stored = order_summary(core_old, sort=False)
-    merged = upsert_order_summary(stored, core_old, new_lines)
-    assert _rows(merged) == _rows(order_summary(core_old.unionByName(new_lines), sort=False))
+def test_upserts_equal_recomputing_everything(spark):
+    loads = [GOLDEN[:9], GOLDEN[9:15], GOLDEN[15:] + [GOLDEN[0], GOLDEN[4]], []]
+    lines = core_frame(spark, loads[0])
+    summary, totals = order_summary(lines, sort=False), item_totals(lines)
+    for load in loads[1:]:
+        new = core_frame(spark, load)
+        summary = upsert_order_summary(summary, totals, new).checkpoint()
+        lines, totals = lines.unionByName(new), totals.unionByName(item_totals(new))
+        assert _rows(summary) == _rows(order_summary(lines, sort=False))
+
+
+def test_an_upsert_reads_no_ledger_and_splits_a_hot_order(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    text = {c: F.lit("x") for c in ("cliente", "vehiculo", "mecanico")}
+    lines = spark.range(0, 40_000, 1, 16).select(
+        F.lit(None).cast("date").alias("fecha"), F.when(F.col("id") % 5 > 0, "HOT").otherwise(F.col("id").cast("string")).alias("folio"),
+        *(v.alias(c) for c, v in text.items()), F.lit("VENTA").alias("movimiento"), F.lit("REFACCION").alias("concepto"),
+        F.sha2(F.col("id").cast("string"), 256).alias("descripcion"), F.lit(1).cast("decimal(18,2)").alias("monto"))
+    summary, totals = order_summary(lines, sort=False).checkpoint(), item_totals(lines).checkpoint()
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        merged = upsert_order_summary(summary, totals, lines.filter("folio = 'HOT'").limit(1))
+        assert merged.filter("folio = 'HOT'").first()["piezas_ref_sin_compra"] == 32_000
+        assert merged.count() == 8_001
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_database_summary_matches_spark(spark):
@@ -76,6 +103,18 @@ def test_database_summary_matches_spark(spark):
     assert got["11"]["piezas_ref_sin_compra"] == got["11"]["piezas_ref_sin_venta"] == 1
 
 
+def test_the_database_sums_up_only_the_orders_of_a_range(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    append_jdbc(with_item_keys(core_frame(spark, GOLDEN)), url, "LEDGER", driver=DERBY)
+    folios = []
+    for low, high in order_parts(4):
+        query = summary_query("LEDGER", low, high)
+        assert query.count(f'WHERE "order_part" >= {low} AND "order_part" < {high}') == query.count("FROM LEDGER") == 2
+        folios.append([r["folio"] for r in read_jdbc(spark, url, query, driver=DERBY).collect()])
+    assert max(map(len, folios)) < 10
+    assert sorted(sum(folios, []), key=repr) == sorted({r[1] for r in GOLDEN}, key=repr)
+
+
 def test_names_too_long_for_the_database_fail(spark):
     core = core_frame(spark, [("2025-02-01", "9", "L" * 32_001, "Van", "Raul", "VENTA", "REFACCION", "tapa", "1.00")])
     with pytest.raises(Exception, match="cliente is too long"):
