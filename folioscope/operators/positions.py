@@ -49,3 +49,17 @@ def positions(df: DataFrame, group_cols, order_cols, name: str = "pos",
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def lower_medians(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """The smallest ``value`` of each group that at least half of its values don't exceed.
+
+    Equal values are counted first, and large groups are spread over many tasks.
+    Groups with a NULL key and NULL values are not expected.  Without ``group_cols``
+    there is one row, or none for an empty table.
+    """
+    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = positions(counts, group_cols, [value], "_upto", count="_n")
+    half = upto.groupBy(*group_cols).agg((F.max("_upto") / 2).alias("_half"))
+    reached = upto.join(half, group_cols) if group_cols else upto.join(F.broadcast(half), F.col("_upto") >= F.col("_half"))
+    return reached.filter("_upto >= _half").groupBy(*group_cols).agg(F.min(value).alias(value)).filter(F.col(value).isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.config import CORE_TABLE, RAW_TABLE, SUMMARY_VIEW
-from folioscope.operators import (baskets, cleaning, graph, history, items, models, normalizing, orders, quality,
+from folioscope.operators import (baskets, cars, cleaning, costs, graph, history, items, models, normalizing, orders, pay, quality,
                                   repairs, reports, sketches, summary, tracing)
 from folioscope.plans import export, ingest, pipeline
 from folioscope.session import run_folder, stored
@@ -342,3 +342,28 @@ def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_repairs(spark: SparkSession, root: str) -> DataFrame:
     return repairs.repeat_repairs(ledger_core(spark, root))
+
+
+def service_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return cars.service_reminders(normalizing.normalize_text(ledger_core(spark, root)))
+
+
+def vehicle_service_book(spark: SparkSession, root: str) -> DataFrame:
+    return cars.vehicle_service_book(stored(normalizing.normalize_text(ledger_core(spark, root)), "ledger"))
+
+
+def recover_missing_folios(spark: SparkSession, root: str) -> DataFrame:
+    """Store the normalised ledger with recovered folios as the core table; returns the lines that had none."""
+    run = run_folder(spark, "core")
+    create_layers(spark, run)
+    ledger = stored(normalizing.normalize_text(ledger_core(spark, root)), "ledger")
+    core = write_table(cars.recover_folios(ledger), CORE_TABLE, f"{run}/core/servicios")
+    return core.filter("recovered").drop("recovered")
+
+
+def estimate_missing_costs(spark: SparkSession, root: str) -> DataFrame:
+    return costs.estimate_missing_costs(stored(normalizing.normalize_text(ledger_core(spark, root)), "ledger"))
+
+
+def settle_mechanic_pay(spark: SparkSession, root: str) -> DataFrame:
+    return pay.settle_mechanic_pay(sheet_rows(spark, root))

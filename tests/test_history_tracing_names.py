@@ -15,6 +15,7 @@ import pytest
 from folioscope.config import LEDGER_COLUMNS, SHEET_HEADERS
 from folioscope.operators.history import merge_row_history, revenue_restatements
 from folioscope.operators.normalizing import normalize_ledger, normalize_text
+from folioscope.operators.pay import settle_mechanic_pay
 from folioscope.operators.repairs import repeat_repairs
 from folioscope.operators.tracing import trace_missing_purchases
 from folioscope.sources.tables import ledger_core, sheet_rows
@@ -218,6 +219,44 @@ def test_restated_revenue_equals_a_copy_per_month(spark, data_dir, name):
     assert revenue_restatements(exports.limit(0)).count() == 0
 
 
+def _settled(rows, amounts):
+    """Mechanics' pay at the end of each month of exports, from a copy of the worksheet as of then."""
+    filas, out, earned, known = _by_fila(rows), [], {}, set()
+    for as_of in sorted({r["exported_at"].date().replace(day=1) for r in rows}):
+        orders = defaultdict(list)
+        for texts in filas.values():
+            upto = [text for (at, _), text in texts if at.date().replace(day=1) <= as_of]
+            if upto and not _blank(upto[-1][1]):
+                orders[upto[-1][1]].append(upto[-1])
+        now, new = dict.fromkeys(earned, Decimal(0)), Counter()
+        for folio, lines in orders.items():
+            who = max(text[4].strip().upper() for text in lines)
+            pay = Decimal("0.3") * sum(amounts[t[8]] or 0 for t in lines if (t[5].upper(), t[6].upper()) == ("VENTA", "MANO DE OBRA"))
+            now[who] = now.get(who, 0) + pay
+            new[who] += 0 if folio in known else pay
+        for who, total in now.items():
+            paid = earned.get(who, Decimal(0))
+            out.append((as_of, who, total, paid, total - paid, new[who], total - paid - new[who]))
+        earned, known = now, set(orders)
+    return out
+
+
+@pytest.mark.parametrize("name", ["made up", "odd"])
+def test_settled_pay_equals_a_copy_per_month(spark, data_dir, name):
+    from pyspark.sql import functions as F
+
+    from folioscope.functions.amounts import clean_amount
+    exports = sheet_rows(spark, f"{data_dir}/odd")
+    if name == "made up":  # orders that move between mechanics, vanish and come back
+        pick = lambda *values: F.element_at(F.array(*map(F.lit, values)), F.pmod(F.xxhash64("export_id", "fila", F.lit(values[0])), F.lit(len(values))).cast("int") + 1)
+        exports = _exports(spark, 3).withColumns({"FOLIO": pick("1", "2", "3", " "), "MECANICO": pick("luis ", "LUIS", "ana", "", "zoe"),
+                                                 "CONCEPTO": pick("mano de obra", "MANO DE OBRA", "REFACCION")})
+    amounts = {r["MONTO"]: r["m"] for r in exports.select("MONTO", clean_amount("MONTO").alias("m")).distinct().collect()}
+    number = lambda rows: sorted((r[0], r[1], *[round(float(v), 4) + 0.0 for v in r[2:]]) for r in rows)
+    assert number(settle_mechanic_pay(exports).collect()) == number(_settled(exports.collect(), amounts))
+    assert settle_mechanic_pay(exports.limit(0)).count() == 0
+
+
 # --- repairs done again
 
 def _repeats(rows):
