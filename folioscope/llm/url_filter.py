@@ -21,6 +21,14 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_look(url: str) -> Column:
+    """The whole url, its host A-Z lower-cased and without the top-level domain."""
+    start = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
+    rest = F.regexp_extract(url, r"(?s)://[^/?#]*(.*)$", 1)
+    address = F.concat(start, F.regexp_replace(url_host(url), r"\.[^.]*$", ""), rest)
+    return F.coalesce(F.when(start == "", F.col(url)).otherwise(address), F.lit(""))
+
+
 def matching_rule(host: str, path: str, rules: dict[str, str]) -> Column:
     """The longest of ``rules`` (like ``example.com/de/``) that fits, or NULL.
 
@@ -41,17 +49,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
     decides: the difference of a url's log-likelihoods by the byte it has in a
     model of accepted and one of rejected urls.  Both learn from the urls that
     rules decide, four fifths of them; the rest set the limit between the
-    verdicts, where both kinds are told apart best.  An empty url scores 0.
+    verdicts, where both kinds are told apart best.  The models see whole urls, with
+    their query strings, but not the top-level domain: a rule on one would else
+    speak for or against all others.  An empty url scores 0.  Repeated rows count as
+    often as they occur.  If no rule fits any url, all score 0 and are allowed.
     """
-    parts = pages.select(F.col(page_id).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    parts = pages.select(F.col(page_id).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"),
+                         url_look(url).cast("binary").alias("address"))
     parts = parts.withColumn("rule", matching_rule("host", "path", rules))
     allowed = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
-    # Without the top-level domain: a rule on one would else speak for or against all others.
-    address = F.concat(F.regexp_replace("host", r"\.[^.]*$", ""), "path")
-    tuning = F.pmod(F.xxhash64(address), F.lit(5)) == 0
+    tuning = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     ruled = parts.filter(F.col("rule").isNotNull())
     pair = fit_pair(ruled.filter(~tuning).select(
-        address.cast("binary").alias("text"), allowed.alias("first"), (~allowed).alias("second")))
+        F.col("address").alias("text"), allowed.alias("first"), (~allowed).alias("second")))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,9 +69,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
             accepted, rejected = pair.losses(batch.to_pylist()).T
             yield pa.array(rejected - accepted)
 
-    steps = ruled.filter(tuning).select(F.round(score(address.cast("binary")), 2).alias("at"), allowed.alias("good"))
+    steps = ruled.filter(tuning).select(F.round(score("address"), 2).alias("at"), allowed.alias("good"))
     counts = sorted((r["at"], r["good"], r["count"]) for r in steps.groupBy("at", "good").count().collect())
-    judged = parts.withColumn("score", score(address.cast("binary")))
+    judged = parts.withColumn("score", score("address"))
     verdict = F.when(F.col("score") >= _best_limit(counts), "allow").otherwise("block")
     return judged.withColumn("verdict", F.when(allowed, "allow").when(F.col("rule").isNotNull(), "block").otherwise(
         verdict)).select("page_id", "host", "path", "rule", "verdict", "score")

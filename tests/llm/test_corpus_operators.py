@@ -103,6 +103,19 @@ def test_urls_follow_the_longest_rule_else_their_look(spark):
     assert rows[166][:3] == ("x.net", "", None)
 
 
+def test_urls_are_judged_by_their_query_strings_too(spark):
+    rules = {"bad.net/": "block", "good.net/": "allow"}
+    tail = {"bad": "?sid=casino-win", "good": "?article=history"}
+    urls = [f"https://w{i}.{kind}.net/p{tail[kind]}{i}" for i in range(80) for kind in tail]
+    urls += [f"https://w.other.org/p{tail[kind]}" for kind in ("bad", "good")] + [f"p{tail[kind]}" for kind in ("bad", "good")]
+    urls += ["https://w.other.org/" + "p" * 300_000 + tail["bad"] * 30_000]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in judge_urls(frame, rules).collect()}
+    assert [verdicts[i] for i in range(160, 165)] == ["block", "allow", "block", "allow", "block"]
+    assert judge_urls(frame.limit(0), rules).count() == 0
+    assert {r["verdict"] for r in judge_urls(frame, {"none.xyz/": "block"}).collect()} == {"allow"}
+
+
 def test_target_like_text_scores_below_other_text(spark):
     rng = random.Random(6)
     text = lambda words: " ".join(rng.choice(words) for _ in range(50))
