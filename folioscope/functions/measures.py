@@ -1,52 +1,9 @@
-"""Per-order money measures derived from parts sales V, parts cost C and labor L."""
+"""Money measures that several reports share."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from folioscope.config import LABOR_RATE
-
-MONEY = "decimal(38,2)"
-MONEY4 = "decimal(38,4)"
-
-
-def zero_fill(df: DataFrame, cols) -> DataFrame:
-    """Missing measures become 0."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in cols})
-
-
-def parts_margin(df: DataFrame) -> DataFrame:
-    """``utilidad_refacciones = V - C``."""
-    return df.withColumn(
-        "utilidad_refacciones",
-        (F.col("venta_refacciones") - F.col("costo_refacciones")).cast(MONEY),
-    )
-
-
-def labor_split(df: DataFrame, rate: Decimal = LABOR_RATE) -> DataFrame:
-    """Mechanic payout ``rate * L`` and workshop share ``(1 - rate) * L``, unrounded."""
-    labor = F.col("venta_mano_obra")
-    return df.withColumns({
-        "pago_mecanico": (labor * F.lit(rate)).cast(MONEY4),
-        "utilidad_mano_obra": (labor * F.lit(Decimal(1) - rate)).cast(MONEY4),
-    })
-
-
-def order_totals(df: DataFrame) -> DataFrame:
-    """Total revenue ``V + L``, total cost ``C + payout`` and total profit."""
-    return df.withColumns({
-        "total_venta": (F.col("venta_refacciones") + F.col("venta_mano_obra")).cast(MONEY),
-        "total_costos": (F.col("costo_refacciones") + F.col("pago_mecanico")).cast(MONEY4),
-        "utilidad_total": (F.col("utilidad_refacciones") + F.col("utilidad_mano_obra")).cast(MONEY4),
-    })
-
 
 def guarded_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double when ``den > 0``, else 0 (also for negative revenue)."""
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
-
-
-def margin_ratio(df: DataFrame) -> DataFrame:
-    """``pct_utilidad``: profit over revenue, 0 unless revenue is positive."""
-    return df.withColumn("pct_utilidad", guarded_ratio(F.col("utilidad_total"), F.col("total_venta")))

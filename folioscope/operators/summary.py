@@ -121,11 +121,6 @@ def order_summary_billed(core: DataFrame, rate: Decimal = LABOR_RATE) -> DataFra
     return core.sparkSession.sql(summary_sql(rate, billed=True), core=core)
 
 
-def sort_orders(summary: DataFrame) -> DataFrame:
-    """Total order: start date, then folio, NULLs last in both."""
-    return summary.orderBy(F.asc_nulls_last("fecha_inicio"), F.asc_nulls_last("folio"))
-
-
 def publish_summary_view(spark: SparkSession, core_table: str, view: str,
                          rate: Decimal = LABOR_RATE) -> DataFrame:
     """Store ``view`` as a catalog view that recomputes the summary from ``core_table`` on read."""
