@@ -7,11 +7,14 @@ number of items.
 """
 
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.session import stored
+
 #: Maps bytes so that split() gives words of a-z, 0-9 and anything beyond ASCII, A-Z lower-cased.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -112,43 +115,69 @@ class ItemAutomaton:
         return spans, items, longest
 
 
+#: What is found in a document.
+FOUND = "struct<n_words: long, n_hit: long, longest: long, spans: array<array<int>>, item_ids: array<string>>"
+
+
+def _united(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Word ranges in order, those that touch made one."""
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
+def _scan(automaton: ItemAutomaton) -> Callable[..., Column]:
+    """Reads texts, and adds what it finds in each to what earlier passes found."""
+    @F.arrow_udf(FOUND)
+    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        rows = []
+        for text, old in zip(texts, earlier):
+            own, before = words(text.as_py()), old.as_py() or {"longest": 0, "spans": [], "item_ids": []}
+            spans, ids, longest = automaton.spans(own)
+            spans = _united(spans + [(a, b) for a, b in before["spans"]])
+            rows.append({"n_words": len(own), "n_hit": sum(b - a for a, b in spans), "longest": max(longest, before["longest"]),
+                         "spans": spans, "item_ids": sorted({*map(str, ids), *before["item_ids"]})})
+        return pa.array(rows, pa.struct([
+            ("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()),
+            ("spans", pa.list_(pa.list_(pa.int32()))), ("item_ids", pa.list_(pa.string()))]))
+
+    return scan
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int = 13, coverage: float = 0.05,
-                        text: str = "text", item_id: str = "item_id", block_words: int = 1_000_000) -> DataFrame:
-    """Add ``found`` to each document: where benchmark windows stand in it.
+                        text: str = "text", item_id: str = "item_id", block_bytes: int = 8 << 20,
+                        into: str = "found") -> DataFrame:
+    """Add ``into`` to each document: where benchmark windows stand in it.  A column of that name is replaced.
 
-    ``found`` has ``n_words``, ``n_hit`` (words inside any window), ``longest``
+    It has ``n_words``, ``n_hit`` (words inside any window), ``longest``
     (longest run of words shared with an item), ``spans`` (word ranges, end
     exclusive), ``item_ids`` (as sorted strings) and ``contaminated``: some word
     is hit and hits make up at least ``coverage`` of all words.
 
     A window is ``size`` words of an item, or all of an item that has fewer.
     Items without words, NULL or empty, have no window; items with a NULL id
-    count as hits but are not listed.  A NULL text has no words.  The benchmark
-    must be a test set of bounded size: beyond ``block_words`` words this raises
-    ValueError, and callers pass it in several parts.
+    count as hits but are not listed.  A NULL text has no words.  Repeated
+    documents each get the same result, repeated items count once.
+
+    An automaton holds about ``block_bytes`` of items, or one longer item.  A larger
+    benchmark is dealt into blocks, and documents are read once for each; what was
+    found so far is stored in between.
     """
     items = benchmark.select(F.col(item_id), F.col(text).cast("binary"))
-    held = items.agg(F.sum(F.octet_length(items[1]))).first()[0] or 0
-    if held > 8 * block_words:
-        raise ValueError(f"the benchmark has {held} bytes: pass it in parts of {8 * block_words} bytes at most")
-    automaton = ItemAutomaton([(i, w) for i, t in items.collect() if (w := words(t))], size)
-
-    @F.arrow_udf("struct<n_words: long, n_hit: long, longest: long, spans: array<array<int>>, item_ids: array<string>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            own = words(t.as_py())
-            spans, ids, longest = automaton.spans(own)
-            rows.append({"n_words": len(own), "n_hit": sum(b - a for a, b in spans), "longest": longest,
-                         "spans": [list(s) for s in spans], "item_ids": sorted(map(str, ids))})
-        return pa.array(rows, pa.struct([
-            ("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()),
-            ("spans", pa.list_(pa.list_(pa.int32()))), ("item_ids", pa.list_(pa.string()))]))
-
-    found = documents.withColumn("found", scan(F.col(text).cast("binary")))
-    hit, n = F.col("found.n_hit"), F.col("found.n_words")
-    return found.withColumn("found", F.col("found").withField(
-        "contaminated", (hit > 0) & (hit / n >= coverage)))
+    blocks = 1 + (items.agg(F.sum(F.octet_length(items[1]))).first()[0] or 0) // block_bytes
+    block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
+    found = documents.withColumn(into, F.lit(None).cast(FOUND))
+    for i in range(blocks):
+        if i:
+            found = stored(found, "benchmark-text")
+        automaton = ItemAutomaton([(key, w) for key, t in items.filter(block == i).collect() if (w := words(t))], size)
+        found = found.withColumn(into, _scan(automaton)(F.col(text).cast("binary"), F.col(into)))
+    hit, n = F.col(into)["n_hit"], F.col(into)["n_words"]
+    return found.withColumn(into, F.col(into).withField("contaminated", (hit > 0) & (hit / n >= coverage)))
 
 
 def cut_benchmark_text(found: DataFrame, text: str = "text") -> DataFrame:

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.hilbert import hilbert_index
 from folioscope.llm.tables import numbered
+from folioscope.operators.positions import positions
 
 BITS = 5
+CELLS = 1 << BITS
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """A number that sorts as the column does; for text, as its first six bytes do."""
-    if df.schema[column].dataType.simpleString() == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _cell(rows: DataFrame, column: str) -> Column:
+    """The cell of a text dimension, as a number from 0.  Whole values count, and equal ones share a cell."""
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = positions(counts, [], ["value"], "upto", count="rows")
+    n = rows.agg(F.count(column)).first()[0]
+    passed = lambda upto: F.least(F.lit(CELLS - 1), F.floor(upto * CELLS / max(1, n)))
+    # A value is a cut as often as the share of rows up to it passes a multiple of 1 / CELLS.
+    cuts = ranked.select("value", (passed(F.col("upto")) - passed(F.col("upto") - F.col("rows"))).alias("times"))
+    cell = F.lit(0.0)
+    for value, times in cuts.filter("times > 0").collect():
+        cell += F.when(F.col(column) >= F.lit(value), float(times)).otherwise(0.0)
+    return cell
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], keys: list[str], shards: int) -> DataFrame:
@@ -28,12 +37,15 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], keys: list[str], shar
     Each of ``dimensions`` is cut into equally full cells, and rows are sorted by
     the curve through the cells, then by ``keys``, which should tell rows apart.
     Shards are runs of that order whose sizes differ by one row at most.  NULLs
-    have a cell at the low end.  Columns of the new names are replaced.
+    have a cell at the low end.  Repeated rows stand side by side.  Columns of the
+    new names are replaced.
     """
     rows = rows.drop("curve", "shard", "slot")
-    numbers = [_number(rows, d) for d in dimensions]
-    cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    n, *bounds = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(x, cuts) for x in numbers]).first()
+    texts = {d for d in dimensions if rows.schema[d].dataType.simpleString() == "string"}
+    numbers = [_cell(rows, d) if d in texts else F.col(d).cast("double") for d in dimensions]
+    shares, measured = [i / CELLS for i in range(1, CELLS)], [d for d in dimensions if d not in texts]
+    n, *cuts = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(F.col(d).cast("double"), shares) for d in measured]).first()
+    bounds = [range(1, CELLS) if d in texts else cuts[measured.index(d)] for d in dimensions]
 
     @F.arrow_udf("long")
     def place(points: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from folioscope.llm.hilbert import hilbert_index
 from folioscope.llm.lm_scoring import cross_entropy_difference
 from folioscope.llm.neighbours import nearest_neighbours
 from folioscope.llm.packing import pack_documents, plan_packing
-from folioscope.llm.sharding import hilbert_shards
+from folioscope.llm.sharding import hilbert_shards, write_shards
 from folioscope.llm.url_filter import judge_urls
 
 
@@ -35,6 +36,35 @@ def test_shards_hold_equally_many_rows_without_gaps(spark):
     assert hilbert_shards(rows.limit(0), ["source"], ["id"], 8).count() == 0
 
 
+def test_shards_follow_the_curve_through_whole_text_values(spark):
+    """Cells and places worked out in plain Python; sources differ after their tenth character only."""
+    rng = random.Random(4)
+    rows = [(i, f"long-name-{rng.choice('aaaabcdefgh')}", rng.choice([None, *range(50)])) for i in range(600)]
+    rows += [rows[0]] * 3 + [(700, None, None), (701, "x" * 50_000, 1), (702, "", 2)]
+    table = spark.createDataFrame(rows, "id long, source string, size long")
+    got = sorted(hilbert_shards(table, ["source", "size"], ["id"], 5).collect(), key=lambda r: (r["shard"], r["slot"]))
+
+    def cells(values):
+        known = sorted(v for v in values if v is not None)
+        cuts = [known[math.ceil(i * len(known) / 32) - 1] for i in range(1, 32)]
+        return [0 if v is None else sum(c <= v for c in cuts) for v in values]
+
+    places = np.stack([cells([r[1] for r in rows]), cells([r[2] for r in rows])], axis=1)
+    expected = sorted(zip(hilbert_index(places, 5).tolist(), [r[0] for r in rows]))
+    assert [(r["curve"], r["id"]) for r in got] == expected
+    assert len({r["curve"] for r in got if r["size"] == 7}) > 3
+
+
+def test_filters_on_a_dimension_skip_written_shards(spark):
+    rows = spark.range(4000).select("id", F.concat(F.lit("source-"), F.col("id") % 16).alias("source"), (F.hash("id") % 1000).alias("size"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/shards"
+    write_shards(hilbert_shards(rows, ["source", "size"], ["id"], 16), path)
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert max(r["n"] for r in back.groupBy("source").agg(F.countDistinct("shard").alias("n")).collect()) <= 8
+    assert back.filter("size between 0 and 50").select("shard").distinct().count() <= 8
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = {i: v for i, v in enumerate(rng.normal(size=(700, 6)))}

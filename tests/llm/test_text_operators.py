@@ -57,6 +57,19 @@ def test_benchmark_windows_match_brute_force(spark):
         assert got[i]["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
+def test_a_benchmark_in_many_blocks_gives_the_same_result(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(rng.choice("abc") for _ in range(n))
+    items = spark.createDataFrame([(i, words(rng.randint(1, 12))) for i in range(30)] * 2 + [(99, None)], "item_id long, text string")
+    texts = [(i, words(rng.randint(0, 80))) for i in range(30)] + [(0, words(10)), (50, None), (51, "a b c " * 20_000)]
+    docs = _frame(spark, texts).withColumn("found", F.lit("clashing name"))
+    whole, dealt = (sorted(find_benchmark_text(docs, items, 5, block_bytes=size).select("doc_id", "text", "found").collect(),
+                           key=str) for size in (1 << 20, 200))
+    assert whole == dealt
+    assert any(r["found"]["n_hit"] for r in whole)
+    assert find_benchmark_text(docs, items.limit(0), into="hits").filter("hits.n_hit > 0 or found != 'clashing name'").count() == 0
+
+
 def test_quoted_items_can_be_cut_from_long_documents(spark):
     item, rest = "What is the capital of Peru", "é own words, " * 100
     texts = [(1, f"{rest}({item.upper()}?) {rest}{item}"), (2, rest), (3, None), (4, item)]
@@ -120,6 +133,37 @@ def test_secrets_by_form_and_by_look(spark):
     assert got[0]["spans"] == got[0]["known"] == f"assign:{texts[0][1].index('api_key')}:{len(texts[0][1]) - 1}"
 
 
+def test_known_secrets_match_plain_patterns(spark):
+    """Random pieces, some of which look like keys or passwords; all made up for this test."""
+    rng = random.Random(6)
+    pieces = ["password", "API_KEY", "token", "=", ": ", '"', "AKIA", "ABCDEFGHIJKLMN0123", "0123456789abcdef", "deadbeef", " ", "é", "/x.", "\n"]
+    texts = [(i, "".join(rng.choices(pieces, k=rng.randint(0, 60)))) for i in range(200)]
+    texts += [texts[0], (300, None), (301, "0123456789abcdef é" * 30_000)]
+    forms = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 0, 18), "hex": (r"[0-9a-f]+", 0, 0, 16)}
+    expected = []
+    for i, text in texts:
+        spans = [(m.start(), order, m.end(), kind) for order, (kind, (pattern, flags, group, least)) in enumerate(forms.items())
+                 for m in re.finditer(pattern, text or "", flags) if len(m[group]) >= least]
+        expected.append((i, ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))))
+    found = find_secrets(_frame(spark, texts)).select("doc_id", spans_text("known"), "spans")
+    assert sorted((r[0], r[1]) for r in found.collect()) == sorted(expected)
+    assert find_secrets(_frame(spark, [])).count() == 0
+
+
+def test_random_words_beside_many_known_secrets_are_found(spark):
+    """Only words that touch no known form count.  The keys are random and made up for this test."""
+    rng = random.Random(7)
+    hexes = lambda n: " ".join("%016x" % rng.getrandbits(64) for _ in range(n))
+    draw = lambda n: "".join(rng.choice("ghijkmnpqrstuvwxyzGHJKLMNPQRSTUVWXYZ") for _ in range(n))
+    known = [(i, f"internationalization responsibilitiesandmore token={draw(30)}") for i in range(80)]
+    text = f"{hexes(700)} {draw(60)} {hexes(700)} {draw(30)}0123456789abcdef"
+    spans = find_secrets(_frame(spark, [*known, (100, text)])).filter("doc_id = 100").first()["spans"]
+    assert len(spans) == 1402
+    assert [(s["start"], s["end"]) for s in spans if s["kind"] == "random"] == [(700 * 17, 700 * 17 + 60)]
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     rng = random.Random(2)  # "blarg" and "zonk" stand for toxic words
     text = lambda bad: " ".join(rng.choice(["blarg", "zonk"]) if bad and rng.random() < 0.1 else f"w{rng.randint(0, 300)}" for _ in range(80))
