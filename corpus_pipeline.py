@@ -37,8 +37,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than the permitted share is benchmark text."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(~F.col("found.contaminated")).select(docs.columns)
+    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), into="_benchmark_text")
+    return found.filter(~F.col("_benchmark_text.contaminated")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
