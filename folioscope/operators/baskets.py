@@ -1,46 +1,31 @@
 """Parts bought together: frequent pairs of part names on the same service order."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.config import COUNTER_FOLIO
 from folioscope.functions.labels import is_part_sale
+from folioscope.session import stored
 
 
-def part_baskets(core: DataFrame, exclude_folio: str = COUNTER_FOLIO) -> DataFrame:
-    """One basket per order (counter sales excluded): its distinct sold part names."""
-    lines = core.filter(is_part_sale() & F.col("folio").isNotNull() & (F.col("folio") != exclude_folio)
-                        & F.col("descripcion").isNotNull())
-    return lines.groupBy("folio").agg(F.collect_set("descripcion").alias("items"))
+def item_pairs(core: DataFrame, min_orders: int = 20, exclude_folio: str = COUNTER_FOLIO) -> DataFrame:
+    """Pairs of part names sold together on at least ``min_orders`` orders, counter sales left out.
 
-
-def item_pairs(core: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Pairs of part names sold together on at least ``min_orders`` orders.
-
-    Frequent itemsets come from Spark's parallel FP-Growth, which grows
-    conditional trees per item group instead of listing every pair of every
-    basket.  ``support`` divides by the number of non-empty baskets;
-    ``confidence_ab`` by the baskets holding ``item_a``.
+    Names sold on fewer orders cannot be in such a pair, so they go before orders
+    are paired with themselves.  ``support`` divides by the number of orders with
+    a named part; ``confidence_ab`` by those with ``item_a``.
     """
-    baskets = part_baskets(core).checkpoint(eager=True)
-    total = baskets.count()
-    if total == 0:
-        return core.sparkSession.createDataFrame(
-            [], "item_a string, item_b string, orders bigint, support double, confidence_ab double")
-    # FP-Growth keeps itemsets with count >= ceil(minSupport * total); aiming half an
-    # order below the threshold keeps floating-point rounding from raising it.
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total, minConfidence=1.0).fit(baskets)
-    itemsets = model.freqItemsets.checkpoint(eager=True)
-    singles = itemsets.filter(F.size("items") == 1).select(
-        F.col("items")[0].alias("item_a"), F.col("freq").alias("with_a"))
-    pairs = itemsets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"), F.col("freq").alias("orders"))
-    return pairs.join(singles, "item_a").select(
-        "item_a", "item_b", F.col("orders").cast("bigint"),
-        (F.col("orders") / F.lit(total)).alias("support"),
-        (F.col("orders") / F.col("with_a")).alias("confidence_ab"),
-    )
+    lines = core.filter(is_part_sale() & (F.col("folio") != exclude_folio) & F.col("descripcion").isNotNull())
+    # Stored tables let adaptive execution split very common names and very long orders.
+    sold = stored(lines.select("folio", "descripcion").distinct(), "sold")
+    orders = sold.agg(F.countDistinct("folio")).first()[0]
+    common = sold.groupBy("descripcion").agg(F.count(F.lit(1)).alias("with_a")).filter(F.col("with_a") >= min_orders)
+    sold = stored(sold.join(common, "descripcion"), "commonly-sold")
+    pairs = sold.withColumnRenamed("descripcion", "item_a").join(
+        sold.select("folio", F.col("descripcion").alias("item_b")), "folio").filter("item_a < item_b")
+    counted = pairs.groupBy("item_a", "item_b", "with_a").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    return counted.select("item_a", "item_b", "orders", (F.col("orders") / max(1, orders)).alias("support"),
+                          (F.col("orders") / F.col("with_a")).alias("confidence_ab"))
 
 
 # Reference SQL (DuckDB dialect) over a ``ledger_core`` table, counting pairs

@@ -1,98 +1,33 @@
-"""Keyed tables kept as a changelog of micro-batch outputs.
+"""What each micro-batch of a stream found, as plain Parquet with one folder for each batch.
 
-Each micro-batch writes the new values of the keys it changed into its own
-folder, ``batch_id=<n>``, split into hash buckets of the key with one file
-per bucket.  Writing a
-batch replaces only that batch's folder, so a batch replayed after a restart
-leaves the same files as its first attempt.  The current table is the row
-with the greatest batch id per key, found with an aggregation (no window, so
-no key concentrates in one task); readers interested in a few keys read only
-their buckets.
-
-Every so often :func:`compact` writes the whole current table as a base at
-``<path>_base/upto=<n>``; readers then take the newest base before the batch
-they serve plus the changes after it, so reads stay proportional to the
-table rather than to its whole history.  A base is rewritten whole when its
-batch is replayed, and bases are listed in ``<path>_bases``.
+A batch that is replayed after a restart overwrites its own folder, so nothing
+is stored twice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from folioscope.sources.tables import read_parquet_or_none
 
-BUCKETS = 16
-
-
-def bucket_of(keys) -> Column:
-    """Hash bucket of the key columns; a table without keys keeps everything in bucket 0."""
-    if not keys:
-        return F.lit(0)
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
-
-
-def write_changes(df: DataFrame, path: str, batch_id: int, bucket_keys) -> None:
-    """Store one batch's changed rows, bucketed by ``bucket_keys``.
 
-    Replaying the batch overwrites the same folder.  Rows that must be read
-    together (all items of an order) should share their bucket keys.
-    """
-    (df.withColumn("bucket", bucket_of(bucket_keys))
-     .repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}"))
-
-
-def touched_buckets(df: DataFrame, bucket_keys) -> list[int]:
-    """Buckets holding the rows of ``df``; at most :data:`BUCKETS` values reach the driver."""
-    return [r[0] for r in df.select(bucket_of(bucket_keys).alias("b")).distinct().collect()]
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _latest_base(spark: SparkSession, path: str, before: int | None) -> int | None:
-    bases = read_parquet_or_none(spark, f"{path}_bases", "upto long")
-    if bases is None:
-        return None
-    if before is not None:
-        bases = bases.filter(F.col("upto") < before)
-    return bases.agg(F.max("upto")).first()[0]
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all micro-batches so far, with their ``batch_id``."""
+    schema = StructType(list(schema.fields)).add("batch_id", "long")
+    stored = read_parquet_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def current(spark: SparkSession, path: str, schema: StructType, keys, buckets=None,
-            before: int | None = None, base_before: int | None = None) -> DataFrame | None:
-    """Latest row of every key (optionally only in ``buckets``) across the stored batches.
+def latest(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from the last batch that has one.
 
-    ``before`` limits the read to batches with a smaller id, which is what a
-    batch being (re)computed must see.  Returns None while nothing is stored.
-    A key list may be empty: then every stored row is returned.  Bases are
-    taken from before ``base_before`` when given (else ``before``).
+    An aggregation with partial results, so a key that changes in every batch is
+    no burden to one task.
     """
-    full = StructType(list(schema.fields)).add("batch_id", LongType()).add("bucket", IntegerType())
-    df = read_parquet_or_none(spark, path, full)
-    if df is None:
-        return None
-    base = _latest_base(spark, path, before if base_before is None else base_before) if keys else None
-    if base is not None:
-        base_schema = StructType(list(schema.fields)).add("upto", LongType()).add("bucket", IntegerType())
-        base_rows = spark.read.schema(base_schema).option("basePath", f"{path}_base").parquet(
-            f"{path}_base/upto={base}").withColumnRenamed("upto", "batch_id")
-        df = base_rows.select(*full.fieldNames()).unionByName(df.filter(F.col("batch_id") > base))
-    if buckets is not None:
-        df = df.filter(F.col("bucket").isin(list(buckets)))
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    if not keys:
-        return df.select(*schema.fieldNames())
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    return df.groupBy(*keys).agg(latest).select(*keys, "_row.*")
-
-
-def compact(spark: SparkSession, path: str, schema: StructType, keys, bucket_keys, batch_id: int) -> None:
-    """Store the whole current table as of ``batch_id`` as a base for later reads."""
-    # Built from older bases only, so a replayed batch never reads the base it rewrites.
-    table = current(spark, path, schema, keys, before=batch_id + 1, base_before=batch_id)
-    if table is None:
-        return
-    (table.withColumn("bucket", bucket_of(bucket_keys)).repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}_base/upto={batch_id}"))
-    spark.createDataFrame([(batch_id,)], "upto long").write.mode("append").parquet(f"{path}_bases")
+    values = [c for c in batches.columns if c not in (*keys, "batch_id")]
+    return batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row")).select(*keys, "_row.*")

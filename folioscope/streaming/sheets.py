@@ -1,11 +1,10 @@
 """Streaming jobs over worksheet exports landing in a folder.
 
-Exports land as Parquet files; the file source takes them in modification
-order, ``exports_per_batch`` files per micro-batch, so with one file per
-export each micro-batch is one export.  Every job keeps its progress in a
-checkpoint folder: started again with the same checkpoint it resumes where it
-stopped, and its sinks (the file sink, or changelogs written per batch id)
-never repeat or drop a row.
+Exports land as Parquet files, and each micro-batch takes what has arrived.
+Every job keeps its progress in a checkpoint folder: started again with the
+same checkpoint it resumes where it stopped, and its sinks (the file sink, or
+one folder for each batch) never repeat or drop a row.  Running totals live in
+Spark's state store.
 """
 
 from decimal import Decimal
@@ -27,13 +26,15 @@ ITEM_KEYS = ["folio", "descripcion"]
 
 
 def read_exports(spark: SparkSession, landing: str, schema: StructType | str,
-                 exports_per_batch: int = 1) -> DataFrame:
-    """The worksheet rows landing under ``landing`` as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", exports_per_batch)
-        .parquet(landing)
-    )
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The worksheet rows landing under ``landing`` as a stream.
+
+    With ``files_per_batch``, a micro-batch takes that many files, the oldest first.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def sheet_text_rows(stream: DataFrame) -> DataFrame:
@@ -85,135 +86,73 @@ def flag_late_rows(stream: DataFrame, out_path: str, checkpoint: str, days: int
     return _file_sink(late, out_path, checkpoint)
 
 
-def daily_revenue_watermarked(stream: DataFrame, table_path: str, checkpoint: str,
-                              days: int = 30, compact_every: int = 20) -> DataFrame:
+def daily_revenue_watermarked(stream: DataFrame, table_path: str, checkpoint: str, days: int = 30) -> DataFrame:
     """Billed revenue per entry date, ignoring rows far behind the latest date already seen.
 
     Exports are taken in order (export time, then export id).  An export's
     watermark is the greatest entry date among all rows of earlier exports
-    minus ``days``; its rows dated before that, or undated, are dropped.  The
-    greatest date of each micro-batch is stored as a mark, and exports inside
-    one micro-batch see the marks of earlier batches plus the exports before
-    them in the batch.  Per-day totals are the state: each micro-batch adds
-    its kept rows to the stored totals of the days it touches and stores the
-    new totals.  State is only read from earlier batch ids, so a replayed
-    batch recomputes exactly what its first attempt wrote.  Returns the
-    current table.
+    minus ``days``; its rows dated before that, or undated, are dropped.  Each
+    micro-batch stores its greatest date and its revenue per day; exports inside
+    one micro-batch see the dates of earlier batches plus the exports before
+    them in the batch.  Only dates of earlier batch ids are read, so a replayed
+    batch finds exactly what its first attempt did.  Returns the current table.
     """
     spark = stream.sparkSession
-    typed = sheet_typed_rows(stream)
-    totals_path, marks_path = f"{table_path}/days", f"{table_path}/marks"
-    day_schema = StructType.fromDDL("day date, revenue decimal(38,2), lines bigint")
+    revenue_path, marks_path = f"{table_path}/days", f"{table_path}/marks"
+    revenue_schema = StructType.fromDDL("day date, revenue decimal(38,2), lines bigint")
     mark_schema = StructType.fromDDL("top date")
-    billed = is_billed()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = changelog.current(spark, marks_path, mark_schema, [], before=batch_id)
-        seen = earlier.agg(F.max("top")).first()[0] if earlier is not None else None
+        marks = changelog.read_batches(spark, marks_path, mark_schema).filter(F.col("batch_id") < batch_id)
+        seen = marks.agg(F.max("top")).first()[0]
+        batch = batch.persist()
         exports = batch.groupBy("export_id", "exported_at").agg(F.max("fecha").alias("top"))
         before = Window.orderBy("exported_at", "export_id").rowsBetween(Window.unboundedPreceding, -1)
-        exports = exports.withColumn(
-            "watermark",
-            F.date_sub(F.greatest(F.max("top").over(before), F.lit(seen).cast("date")), days),
-        )
-        kept = batch.join(F.broadcast(exports.select("export_id", "watermark")), "export_id").filter(
-            F.col("fecha").isNotNull()
-            & (F.col("watermark").isNull() | (F.col("fecha") >= F.col("watermark")))
-        )
-        fresh = kept.filter(billed).groupBy(F.col("fecha").alias("day")).agg(
-            F.coalesce(F.sum("monto"), F.lit(0)).alias("revenue"), F.count(F.lit(1)).alias("lines"))
-        buckets = changelog.touched_buckets(fresh, ["day"])
-        stored = changelog.current(spark, totals_path, day_schema, ["day"], buckets, before=batch_id)
-        if stored is not None:
-            fresh = fresh.unionByName(stored.join(fresh.select("day"), "day", "left_semi"))
-        merged = fresh.groupBy("day").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-                                          F.sum("lines").cast("bigint").alias("lines"))
-        changelog.write_changes(merged, totals_path, batch_id, ["day"])
-        changelog.write_changes(batch.agg(F.max("fecha").alias("top")), marks_path, batch_id, [])
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            changelog.compact(spark, totals_path, day_schema, ["day"], ["day"], batch_id)
-
-    run_to_end(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
-    return changelog.current(spark, totals_path, day_schema, ["day"])
-
-
-def _items_of_touched_orders(spark: SparkSession, batch: DataFrame, items_path: str,
-                             item_schema: StructType) -> DataFrame:
-    """Current state of every item of the orders present in ``batch``."""
-    folios = batch.select("folio").distinct()
-    buckets = changelog.touched_buckets(batch, ["folio"])
-    items = changelog.current(spark, items_path, item_schema, ITEM_KEYS, buckets)
-    return items.join(folios, items["folio"].eqNullSafe(folios["folio"]), "left_semi")
-
-
-def _item_schema() -> StructType:
-    return StructType.fromDDL(
-        "folio string, descripcion string, v decimal(28,2), c decimal(28,2), l decimal(28,2), "
-        "sold boolean, bought boolean, fecha_inicio date, fecha_fin date, "
-        "cliente string, vehiculo string, mecanico string"
-    )
+        watermark = F.date_sub(F.greatest(F.max("top").over(before), F.lit(seen).cast("date")), days)
+        kept = batch.join(exports.select("export_id", watermark.alias("watermark")), "export_id").filter(
+            F.col("fecha").isNotNull() & (F.col("watermark").isNull() | (F.col("fecha") >= F.col("watermark"))))
+        revenue = kept.filter(is_billed()).groupBy(F.col("fecha").alias("day")).agg(
+            F.coalesce(F.sum("monto"), F.lit(0)).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        changelog.write_batch(revenue, revenue_path, batch_id)
+        changelog.write_batch(batch.agg(F.max("fecha").alias("top")), marks_path, batch_id)
+        batch.unpersist()
 
+    run_to_end(sheet_typed_rows(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
+    return changelog.read_batches(spark, revenue_path, revenue_schema).groupBy("day").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("lines").alias("lines"))
 
-def maintain_order_summary(stream: DataFrame, state_path: str, checkpoint: str,
-                           rate: Decimal = LABOR_RATE, compact_every: int = 20) -> DataFrame:
-    """Keep the order summary current as worksheet rows arrive, late rows included.
 
-    Spark's state store holds mergeable totals per ``(folio, descripcion)``.
-    Each micro-batch stores the items it changed, reads every item of the
-    orders it touched (only their hash buckets), recomputes those orders and
-    stores the new summary rows.  Returns the current summary.
+def _latest_totals(totals: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregation by item to its end; returns the current total of every item.
+
+    Spark's state store holds the totals, and each micro-batch stores those it changed.
     """
-    spark = stream.sparkSession
-    items = item_totals(sheet_typed_rows(stream))
-    items_path, summary_path = f"{state_path}/items", f"{state_path}/summary"
-    item_schema = _item_schema()
-    summary_schema = summary_from_items(spark.createDataFrame([], item_schema), rate).schema
+    run_to_end(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: changelog.write_batch(batch, path, batch_id)))
+    return changelog.latest(changelog.read_batches(totals.sparkSession, path, totals.schema), ITEM_KEYS)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(batch, items_path, batch_id, ["folio"])
-        touched = _items_of_touched_orders(spark, batch, items_path, item_schema)
-        changelog.write_changes(summary_from_items(touched, rate), summary_path, batch_id, ["folio"])
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            changelog.compact(spark, items_path, item_schema, ITEM_KEYS, ["folio"], batch_id)
-            changelog.compact(spark, summary_path, summary_schema, ["folio"], ["folio"], batch_id)
 
-    run_to_end(items.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(store))
-    return changelog.current(spark, summary_path, summary_schema, ["folio"])
+def maintain_order_summary(stream: DataFrame, state_path: str, checkpoint: str, rate: Decimal = LABOR_RATE) -> DataFrame:
+    """Keep the order summary current as worksheet rows arrive, late rows included.
+
+    What is kept are mergeable totals for each item of an order; the returned
+    summary adds them up when it is read.
+    """
+    return summary_from_items(_latest_totals(item_totals(sheet_typed_rows(stream)), state_path, checkpoint), rate)
 
 
-def maintain_unmatched_parts(stream: DataFrame, state_path: str, checkpoint: str,
-                             compact_every: int = 20) -> DataFrame:
+def maintain_unmatched_parts(stream: DataFrame, state_path: str, checkpoint: str) -> DataFrame:
     """Keep per-order counts of parts sold without purchase and bought without sale.
 
-    State per item is whether it was sold and whether it was bought.  Each
-    micro-batch recomputes the counts of the orders it touched; an order
-    whose counts fall to zero drops out of the current table.
+    What is kept is whether each item was sold and whether it was bought.  Orders
+    without such parts are not in the returned table.
     """
-    spark = stream.sparkSession
     sale, buy = is_part_sale(), is_part_purchase()
-    flags = (
-        sheet_typed_rows(stream).filter(sale | buy)
-        .groupBy(*ITEM_KEYS).agg(F.bool_or(sale).alias("sold"), F.bool_or(buy).alias("bought"))
-    )
-    items_path, counts_path = f"{state_path}/items", f"{state_path}/counts"
-    item_schema = StructType.fromDDL("folio string, descripcion string, sold boolean, bought boolean")
-    count_schema = StructType.fromDDL("folio string, piezas_sin_compra bigint, piezas_sin_venta bigint")
+    flags = sheet_typed_rows(stream).filter(sale | buy).groupBy(*ITEM_KEYS).agg(
+        F.bool_or(sale).alias("sold"), F.bool_or(buy).alias("bought"))
     null_key = F.col("folio").isNull() | F.col("descripcion").isNull()
     only_sold = F.col("sold") & (null_key | ~F.col("bought"))
     only_bought = F.col("bought") & (null_key | ~F.col("sold"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(batch, items_path, batch_id, ["folio"])
-        touched = _items_of_touched_orders(spark, batch, items_path, item_schema)
-        counts = touched.groupBy("folio").agg(F.count_if(only_sold).alias("piezas_sin_compra"),
-                                              F.count_if(only_bought).alias("piezas_sin_venta"))
-        changelog.write_changes(counts, counts_path, batch_id, ["folio"])
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            changelog.compact(spark, items_path, item_schema, ITEM_KEYS, ["folio"], batch_id)
-            changelog.compact(spark, counts_path, count_schema, ["folio"], ["folio"], batch_id)
-
-    run_to_end(flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(store))
-    return changelog.current(spark, counts_path, count_schema, ["folio"]).filter(
-        (F.col("piezas_sin_compra") > 0) | (F.col("piezas_sin_venta") > 0))
+    counts = _latest_totals(flags, state_path, checkpoint).groupBy("folio").agg(
+        F.count_if(only_sold).alias("piezas_sin_compra"), F.count_if(only_bought).alias("piezas_sin_venta"))
+    return counts.filter((F.col("piezas_sin_compra") > 0) | (F.col("piezas_sin_venta") > 0))

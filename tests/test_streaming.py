@@ -9,7 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from folioscope.config import SHEET_HEADERS
-from folioscope.streaming import sheets
+from folioscope.streaming import changelog, sheets
 
 SCHEMA = ("export_id bigint, fila bigint, exported_at timestamp_ntz, "
           + ", ".join(f"{h} string" for h in SHEET_HEADERS) + ", NOTAS string")
@@ -90,15 +90,19 @@ def test_summary_and_unmatched_parts_follow_late_rows(spark):
     assert counts == {"2": (1, 0)}
 
 
-def test_compacted_state_gives_the_same_tables(spark):
-    from functools import partial
-    plain = {r["folio"]: tuple(r) for r in _run(spark, sheets.maintain_order_summary).collect()}
-    compacted = {r["folio"]: tuple(r) for r in
-                 _run(spark, partial(sheets.maintain_order_summary, compact_every=1)).collect()}
-    assert compacted == plain
-    counts = {r["folio"]: tuple(r) for r in
-              _run(spark, partial(sheets.maintain_unmatched_parts, compact_every=2)).collect()}
-    assert counts == {"2": ("2", 1, 0)}
-    days = {r["day"]: tuple(r) for r in
-            _run(spark, partial(sheets.daily_revenue_watermarked, compact_every=1)).collect()}
-    assert sorted(days) == [date(2025, 2, 18), date(2025, 3, 1), date(2025, 3, 20)]
+def test_one_large_batch_gives_the_same_tables(spark):
+    jobs = (sheets.maintain_order_summary, sheets.maintain_unmatched_parts, sheets.daily_revenue_watermarked)
+    for job in jobs:
+        single, whole = (sorted(map(str, _run(spark, job, per_batch).collect())) for per_batch in (1, None))
+        assert single == whole
+
+
+def test_a_replayed_batch_is_stored_once(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batches"
+    rows = [spark.createDataFrame(r, "k string, v int") for r in ([("a", 1), (None, 1)], [("a", 2)], [("a", 3)])]
+    for batch_id, batch in [(0, rows[0]), (1, rows[1]), (1, rows[2])]:
+        changelog.write_batch(batch, path, batch_id)
+    stored = changelog.read_batches(spark, path, rows[0].schema)
+    assert stored.count() == 3
+    assert {tuple(r) for r in changelog.latest(stored, ["k"]).collect()} == {("a", 3), (None, 1)}
+    assert changelog.read_batches(spark, path + "-none", rows[0].schema).count() == 0
