@@ -19,13 +19,17 @@ def item_pairs(core: DataFrame, min_orders: int = 20, exclude_folio: str = COUNT
     # Stored tables let adaptive execution split very common names and very long orders.
     sold = stored(lines.select("folio", "descripcion").distinct(), "sold")
     orders = sold.agg(F.countDistinct("folio")).first()[0]
-    common = sold.groupBy("descripcion").agg(F.count(F.lit(1)).alias("with_a")).filter(F.col("with_a") >= min_orders)
-    sold = stored(sold.join(common, "descripcion"), "commonly-sold")
-    pairs = sold.withColumnRenamed("descripcion", "item_a").join(
-        sold.select("folio", F.col("descripcion").alias("item_b")), "folio").filter("item_a < item_b")
-    counted = pairs.groupBy("item_a", "item_b", "with_a").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
-    return counted.select("item_a", "item_b", "orders", (F.col("orders") / max(1, orders)).alias("support"),
-                          (F.col("orders") / F.col("with_a")).alias("confidence_ab"))
+    common = sold.groupBy("descripcion").agg(F.count(F.lit(1)).alias("with")).filter(F.col("with") >= min_orders)
+    # Pairs are counted by number, which takes far less memory than by name.
+    common = stored(common.withColumn("id", F.monotonically_increasing_id()), "common-items")
+    sold = stored(sold.join(common, "descripcion").select("folio", "id"), "commonly-sold")
+    pairs = sold.withColumnRenamed("id", "x").join(sold.withColumnRenamed("id", "y"), "folio").filter("x < y")
+    counted = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    for end in ("x", "y"):
+        counted = counted.join(common.select(F.col("id").alias(end), F.struct("descripcion", "with").alias(f"item_{end}")), end)
+    a, b = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
+    return counted.select(a["descripcion"].alias("item_a"), b["descripcion"].alias("item_b"), "orders",
+                          (F.col("orders") / max(1, orders)).alias("support"), (F.col("orders") / a["with"]).alias("confidence_ab"))
 
 
 # Reference SQL (DuckDB dialect) over a ``ledger_core`` table, counting pairs

@@ -22,6 +22,13 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+def test_item_pairs_are_counted_by_number_and_named_in_order(spark):
+    core = lines(spark, *[(str(i), "c", item) for i in range(4) for item in ("b", "a", "c")[:3 if i < 2 else 2]], ("9", "c", "a"))
+    pairs = baskets.item_pairs(core, min_orders=2)
+    assert "keys=[item_a" not in plan(pairs)
+    assert {tuple(r) for r in pairs.collect()} == {("a", "b", 4, 0.8, 0.8), ("a", "c", 2, 0.4, 0.4), ("b", "c", 2, 0.4, 0.5)}
+
+
 def test_new_lines_are_summed_up_once(spark, monkeypatch):
     run, calls = run_folder(spark, "fold"), []
     core = lines(spark, ("1", "c", "a"))
