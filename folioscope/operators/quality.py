@@ -11,9 +11,16 @@ from folioscope.session import stored
 
 
 def duplicate_lines(core: DataFrame) -> DataFrame:
-    """Lines identical in all nine columns (NULL equal to NULL) that occur at least twice."""
+    """Lines identical in all nine columns (NULL equal to NULL) that occur at least twice.
+
+    Hashes of the lines are counted first, so that only lines whose hash repeats
+    are held in memory whole.
+    """
+    lines = core.withColumn("_hash", F.xxhash64(*LEDGER_COLUMNS))
+    repeated = stored(lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("_hash"), "repeated")
     return (
-        core.groupBy(*LEDGER_COLUMNS)
+        lines.join(repeated, "_hash", "left_semi")
+        .groupBy(*LEDGER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

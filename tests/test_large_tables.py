@@ -29,6 +29,13 @@ def test_item_pairs_are_counted_by_number_and_named_in_order(spark):
     assert {tuple(r) for r in pairs.collect()} == {("a", "b", 4, 0.8, 0.8), ("a", "c", 2, 0.4, 0.4), ("b", "c", 2, 0.4, 0.5)}
 
 
+def test_only_lines_with_a_repeated_hash_are_compared_whole(spark):
+    core = lines(spark, ("1", None, "a"), (None, "1", "a"), ("2", "c", "b"))
+    twice = quality.duplicate_lines(core.unionAll(core.filter("folio = '1'")))
+    assert "LeftSemi" in plan(twice)
+    assert [(r["folio"], r["cliente"], r["copies"]) for r in twice.collect()] == [("1", None, 2)]
+
+
 def test_new_lines_are_summed_up_once(spark, monkeypatch):
     run, calls = run_folder(spark, "fold"), []
     core = lines(spark, ("1", "c", "a"))
