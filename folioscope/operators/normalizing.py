@@ -13,8 +13,12 @@ LABELS = ["movimiento", "concepto"]
 NAMES = ["cliente", "vehiculo", "mecanico", "descripcion"]
 
 
+#: A text on so many lines is common: all its lines together would burden one task.
+COMMON = 10_000
+
+
 def spellings(lines: DataFrame) -> DataFrame:
-    """``field, spelling, written`` for every cell text that :func:`normalize_text` writes differently.
+    """``field, spelling, lines, written`` for every cell text: how often it occurs and how it is written.
 
     Lines are counted per spelling before anything is shuffled, and Python sees
     each spelling once.
@@ -25,9 +29,9 @@ def spellings(lines: DataFrame) -> DataFrame:
     names = plain.filter(F.col("field").isin(NAMES)).withColumn("name", F.lower("plain"))
     # The smallest of equally frequent spellings comes first.
     usual = names.groupBy("field", "name").agg(F.min(F.struct(-F.col("lines"), "spelling"))["spelling"].alias("written"))
-    found = names.join(usual, ["field", "name"]).select("field", "spelling", "written").unionByName(
-        plain.filter(F.col("field").isin(LABELS)).select("field", "spelling", tidy_spaces(F.upper("plain")).alias("written")))
-    return stored(found.filter(~F.col("spelling").eqNullSafe(F.col("written"))), "other-spellings")
+    found = names.join(usual, ["field", "name"]).select("field", "spelling", "lines", "written").unionByName(
+        plain.filter(F.col("field").isin(LABELS)).select("field", "spelling", "lines", tidy_spaces(F.upper("plain")).alias("written")))
+    return found.filter((F.col("lines") >= COMMON) | ~F.col("spelling").eqNullSafe(F.col("written")))
 
 
 def normalize_text(ledger: DataFrame) -> DataFrame:
@@ -38,16 +42,24 @@ def normalize_text(ledger: DataFrame) -> DataFrame:
     spelling that most lines have, or the smallest of equally frequent ones.
     Folios of digits lose leading zeros.  A second pass changes nothing.
 
-    Only texts that change are joined to the lines.  There are few of these, so
-    adaptive execution sends them to all tasks; if not, it splits very common names.
+    Common texts are few, so they go to all tasks.  Rare ones are joined only to
+    lines that no common text has settled; the other lines are dealt evenly.
     """
     lines = ledger.withColumns({c: tidy_spaces(c) for c in TEXT_COLUMNS})
     lines = lines.withColumn("folio", F.regexp_replace("folio", "^0+(?=[0-9]+$)", ""))
-    changed = spellings(lines)
+    known = stored(spellings(lines), "other-spellings")
+    # Stored apart, so that the size of each is known before the lines are joined.
+    common = stored(known.filter(F.col("lines") >= COMMON), "common-spellings")
     for c in LABELS + NAMES:
-        new = changed.filter(F.col("field") == c).select(F.col("spelling").alias(c), F.struct("written").alias("_new"))
-        lines = lines.join(new, c, "left").withColumn(c, F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col("_new.written"))).drop("_new")
-    return lines.select(ledger.columns)
+        often = common.filter(F.col("field") == c).select(F.col("spelling").alias(c), F.struct("written").alias("_often"))
+        rare = stored(known.filter((F.col("field") == c) & (F.col("lines") < COMMON)).select(
+            F.col("spelling").alias("_open"), F.lit(0).cast("long").alias("_deal"), F.struct("written").alias("_seldom")), f"rare-{c}")
+        lines = lines.join(often, c, "left").withColumn("_open", F.when(F.col("_often").isNull(), F.col(c)))
+        settled = F.xxhash64("fecha", "monto", *TEXT_COLUMNS)
+        lines = lines.withColumn("_deal", F.when(F.col("_open").isNull(), settled).otherwise(0)).join(rare, ["_open", "_deal"], "left")
+        new = F.coalesce("_often", "_seldom")
+        lines = lines.withColumn(c, F.when(new.isNull(), F.col(c)).otherwise(new["written"])).select(ledger.columns)
+    return lines
 
 
 def normalize_ledger(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,23 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+def test_lines_of_a_common_name_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(normalizing, "COMMON", 100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        names = ["filtro"] * 300 + ["FILTRO"] * 150 + [None] * 300 + ["bujía"] * 3 + ["bujia"] * 2
+        core = normalizing.normalize_text(lines(spark, *[("1", "c", name) for name in names]))
+        tasks = core.groupBy(F.spark_partition_id().alias("task"), "descripcion").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    total = lambda name: sum(r["count"] for r in tasks if r["descripcion"] == name)
+    assert (total("filtro"), total(None), total("bujía")) == (450, 300, 5)
+    assert max(r["count"] for r in tasks) < 150
+
+
 def test_item_pairs_are_counted_by_number_and_named_in_order(spark):
     core = lines(spark, *[(str(i), "c", item) for i in range(4) for item in ("b", "a", "c")[:3 if i < 2 else 2]], ("9", "c", "a"))
     pairs = baskets.item_pairs(core, min_orders=2)
