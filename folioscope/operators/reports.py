negative_margin_orders: sum money per order without grouping by item

Symptom: The report of orders that lost money read the ledger twice and shuffled a row for every part of every order, though it shows no parts.
Evidence: On 2.9 million lines, 94 MB of 164 MB shuffled were sums per order and item; another 51 MB added them up per order.
Fix: Reports now sum money together with dates and names, in one aggregation per order. Only the counts of unmatched parts still group by item, and Spark drops that part of the plan when a report does not select them. Whole summaries keep their plan.
Effect: at 1 GB of input CPU 385 -> 271 s, shuffle 1.66 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.29 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 1422 -> 830 s, shuffle 10.57 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 1.76 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 382 -> 216 s, shuffle 1.50 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -2,9 +2,10 @@
 
 Reports that describe orders start from the unsorted order summary, so the
 summary's aggregation is computed once per report and its final sort is
-skipped.  Windows are only partitioned by keys whose groups are bounded by
-the calendar or the workforce (months, years, mechanics, a customer's
-months); ordering that could concentrate a large group uses
+skipped, as are the parts whose columns the report does not select.  Windows
+are only partitioned by keys whose groups are bounded by the calendar or the
+workforce (months, years, mechanics, a customer's months); ordering that could
+concentrate a large group uses
 :func:`folioscope.operators.positions.positions` instead.
 """
 
@@ -22,7 +23,7 @@ MONEY4 = "decimal(38,4)"
 
 
 def _orders(core: DataFrame) -> DataFrame:
-    return order_summary(core, sort=False)
+    return order_summary(core, sort=False, few_columns=True)
 
 
 def _month(col: str) -> Column:

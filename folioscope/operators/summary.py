@@ -11,7 +11,13 @@ the two per-folio results are both hash-partitioned by folio, so joining them
 needs no further shuffle.  The join uses plain equality, which is what gives
 the NULL folio its attributes and dates but all-zero measures.
 
-The definition is one Spark SQL text so it can serve both as a DataFrame
+Reports that select a few columns take the same summary by another plan: money
+is summed per folio together with dates and names, and only the counts of
+unmatched part names group by item.  Spark leaves that grouping and its join out
+when nobody selects the counts.  For whole rows the first plan stays better, as
+it sorts narrower rows to find the greatest names.
+
+The definition is Spark SQL text so it can serve both as a DataFrame
 transformation and as the stored ``mart`` view that recomputes from the core
 table on every read.
 """
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 from folioscope.config import LABOR, LABOR_RATE, PART, PURCHASE, SALE
 from folioscope.sources.layers import publish_view
 
-_SUMMARY_TEMPLATE = """
+_ORDERS_BY_ITEM = """
 WITH lines AS (
   SELECT folio, descripcion, monto,
          coalesce(upper(concepto) = '{part}' AND upper(movimiento) = '{sale}', false)     AS part_sale,
@@ -68,6 +74,49 @@ orders AS (
          coalesce(m.piezas_ref_sin_venta, 0) AS piezas_ref_sin_venta
   FROM meta LEFT JOIN measures m ON meta.folio = m.folio
 )
+"""
+
+_ORDERS_FOR_FEW_COLUMNS = """
+WITH lines AS (
+  SELECT folio, descripcion, monto, cliente, vehiculo, mecanico, fecha,
+         CASE WHEN folio IS NULL THEN NULL
+              WHEN upper(concepto) = '{part}' AND upper(movimiento) = '{sale}' THEN 'sold'
+              WHEN upper(concepto) = '{part}' AND upper(movimiento) = '{purchase}' THEN 'bought'
+              WHEN upper(concepto) = '{labor}' AND upper(movimiento) = '{sale}' THEN 'labor' END AS kind
+  FROM {{core}}
+),
+totals AS (
+  SELECT folio,
+         max(cliente) AS cliente, max(vehiculo) AS vehiculo, max(mecanico) AS mecanico,
+         min(fecha) AS fecha_inicio, max(fecha) AS fecha_fin,
+         CAST(coalesce(sum(CASE WHEN kind = 'sold' THEN monto END), 0) AS decimal(28,2))   AS v,
+         CAST(coalesce(sum(CASE WHEN kind = 'bought' THEN monto END), 0) AS decimal(28,2)) AS c,
+         CAST(coalesce(sum(CASE WHEN kind = 'labor' THEN monto END), 0) AS decimal(28,2))  AS l
+  FROM lines
+  GROUP BY folio
+),
+items AS (
+  SELECT folio, descripcion, bool_or(kind = 'sold') AS sold, bool_or(kind = 'bought') AS bought
+  FROM lines
+  WHERE kind IN ('sold', 'bought')
+  GROUP BY folio, descripcion
+),
+unmatched AS (
+  SELECT folio,
+         count_if(sold AND (descripcion IS NULL OR NOT bought)) AS piezas_ref_sin_compra,
+         count_if(bought AND (descripcion IS NULL OR NOT sold)) AS piezas_ref_sin_venta
+  FROM items
+  GROUP BY folio
+),
+orders AS (
+  SELECT totals.*,
+         coalesce(u.piezas_ref_sin_compra, 0) AS piezas_ref_sin_compra,
+         coalesce(u.piezas_ref_sin_venta, 0) AS piezas_ref_sin_venta
+  FROM totals LEFT JOIN unmatched u ON totals.folio = u.folio
+)
+"""
+
+_COLUMNS = """
 SELECT folio, cliente, vehiculo, mecanico, fecha_inicio, fecha_fin,{billed}
        CAST(v AS decimal(38,2))                         AS venta_refacciones,
        CAST(c AS decimal(38,2))                         AS costo_refacciones,
@@ -91,14 +140,15 @@ _BILLED_COLUMN = "\n       CAST(v + l AS decimal(38,2))                     AS t
 _ORDER = "ORDER BY fecha_inicio ASC NULLS LAST, folio ASC NULLS LAST"
 
 
-def summary_sql(rate: Decimal = LABOR_RATE, billed: bool = False, sort: bool = True) -> str:
+def summary_sql(rate: Decimal = LABOR_RATE, billed: bool = False, sort: bool = True, few_columns: bool = False) -> str:
     """The summary as Spark SQL over a relation named ``{core}``.
 
     ``rate`` is the mechanic's share of labor revenue.  ``billed`` adds
     ``total_cobrado_cliente`` (parts plus labor sales) after ``fecha_fin``.
+    ``few_columns`` gives the same rows by the plan for reports that select few of them.
     """
     rate = Decimal(rate)
-    return _SUMMARY_TEMPLATE.format(
+    return ((_ORDERS_FOR_FEW_COLUMNS if few_columns else _ORDERS_BY_ITEM) + _COLUMNS).format(
         part=PART, sale=SALE, purchase=PURCHASE, labor=LABOR,
         rate=f"CAST({rate} AS decimal(10,6))", keep=f"CAST({Decimal(1) - rate} AS decimal(10,6))",
         billed=_BILLED_COLUMN if billed else "",
@@ -106,14 +156,15 @@ def summary_sql(rate: Decimal = LABOR_RATE, billed: bool = False, sort: bool = T
     )
 
 
-def order_summary(core: DataFrame, rate: Decimal = LABOR_RATE, sort: bool = True) -> DataFrame:
+def order_summary(core: DataFrame, rate: Decimal = LABOR_RATE, sort: bool = True, few_columns: bool = False) -> DataFrame:
     """One summary row per folio of the typed ledger, by start date then folio.
 
     NULL folios form one row whose measures are all 0.  Labels match after
     upper-casing only; item names match exactly; a NULL item name never
-    matches and counts once on each side it appears on.
+    matches and counts once on each side it appears on.  Callers that go on with
+    a few of the columns set ``few_columns``, which changes the plan but no row.
     """
-    return core.sparkSession.sql(summary_sql(rate, sort=sort), core=core)
+    return core.sparkSession.sql(summary_sql(rate, sort=sort, few_columns=few_columns), core=core)
 
 
 def order_summary_billed(core: DataFrame, rate: Decimal = LABOR_RATE) -> DataFrame:
