customer_name_groups: make spelling keys per name, not per ledger line

Symptom: Finding customer names written in several ways spent most of its time in Python, though keys are needed for distinct names only.
Evidence: The plan ran the key's Python code on the ledger itself, in each of three scans: Spark had moved the test for empty keys below the grouping by name. On 2.9 million lines that took 28 CPU seconds in Python.
Fix: The ledger is read once into its distinct pairs of name and order. Names are stored with their keys, and all later steps start from there, so no test can move down to the lines.
Effect: at 1 GB of input CPU 998 -> 427 s, shuffle 1.01 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4216 -> 1134 s, shuffle 5.56 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.63 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 957 -> 431 s, shuffle 1.17 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -75,23 +75,21 @@ def customer_vehicle_links(core: DataFrame, exclude_folio: str = COUNTER_FOLIO)
 def customer_name_groups(core: DataFrame) -> DataFrame:
     """Customer name spellings that differ only in case, accents or spacing.
 
-    The spelling key is computed once per distinct name; lines are reduced to
-    distinct (name, order) pairs before they meet the keys.
+    The ledger is read once, into its distinct (name, order) pairs.  Names are
+    stored with their spelling keys: as part of one plan, Spark would move the test
+    for empty keys, and with it the key's Python code, down to every ledger line.
     """
-    named = core.filter(F.col("cliente").isNotNull())
-    names = (
-        named.groupBy("cliente").agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("name_key", name_key("cliente"))
-        .filter(F.col("name_key") != "")
-    )
+    pairs = stored(core.filter(F.col("cliente").isNotNull()).groupBy("cliente", "folio")
+                   .agg(F.count(F.lit(1)).alias("lines")), "name-orders")
+    names = stored(pairs.groupBy("cliente").agg(F.sum("lines").alias("lines"))
+                   .withColumn("name_key", name_key("cliente")), "name-keys").filter(F.col("name_key") != "")
     groups = (
         names.groupBy("name_key")
         .agg(F.sort_array(F.collect_list("cliente")).alias("spellings"), F.sum("lines").alias("lines"))
         .filter(F.size("spellings") >= 2)
     )
-    pairs = named.filter(F.col("folio").isNotNull()).select("cliente", "folio").distinct()
     orders = (
-        pairs.join(names.select("cliente", "name_key"), "cliente")
+        pairs.filter(F.col("folio").isNotNull()).join(names.select("cliente", "name_key"), "cliente")
         .select("name_key", "folio").distinct()
         .groupBy("name_key").agg(F.count(F.lit(1)).alias("orders"))
     )
